@@ -117,3 +117,21 @@ def mean_half_up(total, count) -> Column:
     """Exact mean of integers rounded half upward, ``floor(mean + 0.5)``; NULL when empty."""
     t, c = _col(total).cast("long"), _col(count).cast("long")
     return F.when(c > 0, _floor_div(t * 2 + c, c * 2))
+
+
+def utc_literal(value) -> Column:
+    """A timestamp constant read as UTC: ISO text, a ``datetime`` or a Column.
+
+    A naive ``datetime`` or zone-less text is taken as UTC; an aware
+    ``datetime`` is converted to UTC first. Casting text to a timestamp
+    directly would read it in the session zone instead.
+    """
+    import datetime as _dt
+
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, _dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat()
+    return parse_utc(F.lit(str(value)))

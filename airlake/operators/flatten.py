@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.functions import aqi_band as band_of
-from airlake.functions import geo_at, measurement, parse_utc
+from airlake.functions import geo_at, measurement, parse_utc, utc_literal
 
 
 def _measurements():
@@ -82,8 +82,7 @@ def filter_cities(df: DataFrame, cities, column: str = "city_name") -> DataFrame
 
 def filter_time(df: DataFrame, start, end, column: str = "timestamp") -> DataFrame:
     """Rows with ``start <= time <= end`` (both ends included); NULL time is excluded."""
-    return df.where(F.col(column).between(F.lit(start).cast("timestamp"),
-                                          F.lit(end).cast("timestamp")))
+    return df.where(F.col(column).between(utc_literal(start), utc_literal(end)))
 
 
 class MissingFeaturesError(ValueError):
