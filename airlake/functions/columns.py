@@ -135,3 +135,11 @@ def utc_literal(value) -> Column:
             value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         value = value.isoformat()
     return parse_utc(F.lit(str(value)))
+
+
+def utc_iso_text(ts) -> Column:
+    """An instant as zone-less ISO text in UTC, with microseconds only when non-zero."""
+    wall = F.convert_timezone(None, F.lit("UTC"), _col(ts))
+    whole = F.pmod(F.unix_micros(_col(ts)), F.lit(1_000_000)) == 0
+    return F.when(whole, F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")).otherwise(
+        F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
