@@ -84,6 +84,8 @@ def export_csv(df: DataFrame, path: str) -> None:
      .option("header", "true")
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false")
      .option("emptyValue", '""')
      .option("encoding", "UTF-8")
