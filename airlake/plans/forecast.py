@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake import schemas
-from airlake.forecast import scaling
+from airlake.forecast import model, scaling
 from airlake.functions import hour_start, parse_utc
 from airlake.plans import series as series_plans
 from airlake.plans.serving import archive
@@ -93,3 +96,74 @@ SELECT city_name AS city, CAST(7 - rn AS INTEGER) AS step,
        TIMESTAMP '2026-05-01 00:00:00' + (7 - rn) * INTERVAL 1 HOUR AS timestamp,
        CAST(round(mean) AS INTEGER) AS aqi
 FROM k WHERE n >= 6 AND rn <= 6"""
+
+
+def _model_dir(spark: SparkSession, model_dir: str | None) -> str:
+    from airlake.session import run_dir
+
+    return model_dir or os.path.join(run_dir(spark, "forecaster"), "model")
+
+
+def forecaster_training(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                        learners=None) -> DataFrame:
+    """Train the six-hour forecaster for all cities and store it with its scaler.
+
+    Several learner settings are fitted and the one with the lowest
+    validation error is kept and saved under ``model_dir``. Returns one row
+    per step: training and validation sample counts and validation MSE.
+    """
+    chosen = model.select(series_plans.filled_series(spark, data_dir),
+                          learners or model.DEFAULT_LEARNERS)
+    chosen.forecaster.save(_model_dir(spark, model_dir))
+    rows = [(s, chosen.n_train, chosen.n_val, mse) for s, mse in chosen.per_step]
+    return spark.createDataFrame(rows, "step int, n_train bigint, n_val bigint, val_mse double")
+
+
+def select_by_validation(spark: SparkSession, data_dir: str, learners=None,
+                         model_dir: str | None = None) -> DataFrame:
+    """Fit the forecaster under several learner settings; report each and keep the best.
+
+    Only the chosen model is stored. ``val_mse`` is the mean squared error
+    over all validation samples and the six steps, in scaled units.
+    """
+    learners = learners or model.DEFAULT_LEARNERS
+    if len(learners) < 2:
+        raise ValueError("compare at least two learner settings")
+    chosen = model.select(series_plans.filled_series(spark, data_dir), learners)
+    chosen.forecaster.save(_model_dir(spark, model_dir))
+    best = chosen.forecaster.learner.label
+    rows = [(label, mse, label == best) for label, mse in chosen.per_learner]
+    return spark.createDataFrame(rows, "candidate string, val_mse double, chosen boolean")
+
+
+def forecast_run(spark: SparkSession, data_dir: str, as_of=None, model_dir: str | None = None,
+                 predictions_path: str | None = None) -> DataFrame:
+    """Forecast the next six hourly AQI values of every eligible city and append them.
+
+    Uses the model stored at ``model_dir``; without one, a model is trained
+    from the archive first and stored. A city needs 24 hours of series to
+    be scored. The rows are appended to the predictions table at
+    ``predictions_path`` (by default a copy of the stored table in a new
+    folder) with new ids and ``created_at``; nothing is written when no
+    city qualifies. ``as_of`` defaults to the run's clock.
+    """
+    from airlake.session import run_dir
+    from airlake.sinks import append_predictions
+    from airlake.sources import read_table
+
+    if model_dir is None or not os.path.exists(model_dir):
+        model_dir = _model_dir(spark, model_dir)
+        forecaster_training(spark, data_dir, model_dir)
+    fitted = model.Forecaster.load(model_dir)
+    as_of = as_of or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None, microsecond=0)
+    values = model.score_windows(series_plans.hourly_series(spark, data_dir), fitted)
+    rows = scaling.expand_horizon(values, as_of).select("city", "step", "timestamp", "aqi")
+    out = run_dir(spark, "forecast")
+    rows.write.mode("overwrite").parquet(os.path.join(out, "forecast"))
+    rows = spark.read.parquet(os.path.join(out, "forecast"))
+    existing = None
+    if predictions_path is None:
+        predictions_path = os.path.join(out, "aqi_predictions")
+        existing = read_table(spark, data_dir, "aqi_predictions")
+    append_predictions(rows, predictions_path, existing)
+    return rows
