@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlake.session import ensure_checkpoint_dir
+
 
 def _sort_key(c) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c
@@ -29,8 +31,9 @@ def number_rows(df: DataFrame, order, group: str | None = None, out: str = "posi
 
     Plan: one range shuffle on the full key and a sort within partitions;
     a monotonically increasing id is then increasing in the global order.
-    A small table of per (partition, group) counts and first ids gives each
-    block its starting position.
+    The rows with their ids are checkpointed once; a small table of per
+    (partition, group) counts and first ids then gives each block its
+    starting position.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,10 +41,15 @@ def number_rows(df: DataFrame, order, group: str | None = None, out: str = "posi
     named = {c for c in order if isinstance(c, str)} | ({group} if group else set())
     ties = [F.col(c).asc_nulls_last() for c in df.columns if c not in named
             and _orderable(df, c)]
+    # Range bounds come from a sample, so two evaluations of the range
+    # shuffle may cut the data differently; the ids are written once to the
+    # shared folder so that the block table and the rows agree.
+    ensure_checkpoint_dir(spark)
     ranged = (df.repartitionByRange(n, *keys, *ties)
               .sortWithinPartitions(*keys, *ties)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_id", F.monotonically_increasing_id()))
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     block_keys = ["_pid"] + ([group] if group else [])
     blocks = ranged.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     # Blocks are few (at most partitions + groups - 1, since each range
