@@ -169,3 +169,131 @@ def keyed_readings(feed, store):
     for key, (_, values) in best.items():
         table_[key] = values
     return table_
+
+
+def _json(text):
+    try:
+        return json.loads(text)
+    except (TypeError, ValueError):
+        return None
+
+
+def list_ok(r):
+    o = _json(r["body"])
+    return r["http_status"] == 200 and isinstance(o, dict) and o.get("status") == "ok"
+
+
+def _is_int(v):
+    return isinstance(v, int) and not isinstance(v, bool)
+
+
+def list_elements(r):
+    data = _json(r["body"]).get("data")
+    return [e for e in data if isinstance(e, dict) and _is_int(e.get("uid"))] if isinstance(data, list) else []
+
+
+def discovered(lists):
+    out = []
+    for r in lists:
+        if not list_ok(r):
+            continue
+        for e in list_elements(r):
+            st = e.get("station") if isinstance(e.get("station"), dict) else {}
+            a = e.get("aqi")
+            out.append((r["request_id"], e["uid"], e.get("lat"), e.get("lon"), st.get("name"),
+                        a if isinstance(a, str) or a is None else json.dumps(a)))
+    return out
+
+
+def list_rejects(lists):
+    out = []
+    for r in lists:
+        if list_ok(r):
+            continue
+        o = _json(r["body"])
+        error = None
+        if isinstance(o, dict) and o.get("status") != "ok":
+            d = o.get("data")
+            error = d if isinstance(d, str) or d is None else json.dumps(d, separators=(",", ":"))
+        out.append((r["request_id"], r["http_status"], error))
+    return out
+
+
+REQUIRED = [("aqi",), ("city", "name"), ("city", "geo"), ("time", "s"), ("time", "tz"),
+            ("time", "v"), ("time", "iso")]
+
+
+def _has(d, path):
+    for p in path:
+        if not isinstance(d, dict) or p not in d:
+            return False
+        d = d[p]
+    return True
+
+
+def detail_reason(r):
+    if r["http_status"] != 200:
+        return "http"
+    o = _json(r["body"])
+    if not isinstance(o, dict):
+        return "json"
+    if o.get("status") != "ok":
+        return "status"
+    if not all(_has(o.get("data"), p) for p in REQUIRED):
+        return "missing_key"
+    return None
+
+
+def detail_rejects(details):
+    out = []
+    for r in details:
+        reason = detail_reason(r)
+        if reason:
+            detail = (_json(r["body"]) or {}).get("reason") if reason == "status" else None
+            out.append((r["request_id"], reason, detail))
+    return out
+
+
+def in_bounds(lists, regions):
+    stations = {(u, la, lo) for (_, u, la, lo, _, _) in discovered(lists)
+                if la is not None and lo is not None}
+    boxes = []
+    for r in regions:
+        a = [float(x) for x in r["bounds"].split(",")]
+        boxes.append((r["city_name"], min(a[0], a[2]), max(a[0], a[2]), min(a[1], a[3]), max(a[1], a[3])))
+    return sorted((u, la, lo, c) for (u, la, lo) in stations for (c, a, b, x, y) in boxes
+                  if a <= la <= b and x <= lo <= y)
+
+
+def replay(lists, details):
+    """The messages each cycle publishes, keyed by (cycle, city, uid)."""
+    cycles = collections.defaultdict(list)
+    for r in lists:
+        cycles[r["cycle_started"]].append(r)
+    latest = {}
+    for r in details:
+        k = (r["cycle_started"], r["uid"])
+        if k not in latest or (r["requested_at"], r["request_id"]) > (
+                latest[k]["requested_at"], latest[k]["request_id"]):
+            latest[k] = r
+    out = {}
+    for cycle, rs in cycles.items():
+        for r in sorted(rs, key=lambda r: r["requested_at"]):
+            if not list_ok(r):
+                break
+            for e in list_elements(r):
+                d = latest.get((cycle, e["uid"]))
+                if d is None or detail_reason(d):
+                    continue
+                p = _json(d["body"])["data"]
+                city = p["city"]
+                stamp = cycle.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
+                out[(stamp, r["city_name"], e["uid"])] = {
+                    "fetch_timestamp": stamp, "city_name": r["city_name"], "idx": p.get("idx"),
+                    "aqi": p.get("aqi"), "dominentpol": p.get("dominentpol"),
+                    "city": {"name": city.get("name"), "geo": city.get("geo"), "url": city.get("url"),
+                             "location": city.get("location", "")},
+                    "time": {k: p["time"][k] for k in ("s", "tz", "v", "iso")},
+                    "iaqi": p.get("iaqi", {}), "attributions": p.get("attributions", []),
+                    "forecast": p.get("forecast", {})}
+    return out
