@@ -217,3 +217,38 @@ def aqi_quantiles_approx(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("aqi", 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx("aqi", 0.95, accuracy).cast("int").alias("p95"))
+
+
+def dominant_pollutant_share(docs: DataFrame) -> DataFrame:
+    """Per city and dominant pollutant: readings and their share of the city's readings.
+
+    The per-city total comes from a second grouping of the (small) per-pair
+    counts, not from a window over the readings.
+    """
+    pairs = docs.groupBy("city_name", "dominentpol").agg(F.count(F.lit(1)).alias("readings"))
+    totals = pairs.groupBy(F.col("city_name").alias("_city")).agg(F.sum("readings").alias("_total"))
+    return (pairs.join(totals, F.col("city_name").eqNullSafe(F.col("_city")))
+            .select("city_name", F.col("dominentpol").alias("dominant_pollutant"), "readings",
+                    (F.col("readings") / F.col("_total")).alias("share")))
+
+
+def forecast_accuracy(predictions: DataFrame, observed_hourly: DataFrame) -> DataFrame:
+    """Per city: stored predictions matched to the observed mean AQI of their target hour.
+
+    ``observed_hourly`` has one row per (city_name, hour) with ``aqi``.
+    Reports matched predictions, mean absolute error, mean error (bias,
+    predicted minus observed) and root mean squared error; predictions
+    whose hour has no observation are counted as unmatched.
+    """
+    from airlake.functions import hour_start
+
+    keyed = predictions.select("city", "aqi", hour_start("timestamp").alias("hour"))
+    obs = observed_hourly.select(F.col("city_name").alias("city"), "hour", F.col("aqi").alias("_obs"))
+    joined = keyed.join(obs, ["city", "hour"], "left")
+    err = F.col("aqi") - F.col("_obs")
+    return joined.groupBy("city").agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.count("_obs").alias("matched"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("bias"),
+        F.sqrt(F.avg(err * err)).alias("rmse"))

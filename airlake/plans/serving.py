@@ -277,3 +277,14 @@ def station_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def aqi_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of AQI per city, with the exact count."""
     return reports.aqi_quantiles_approx(archive(spark, data_dir).select("city_name", "aqi"))
+
+
+def dominant_pollutant_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: how often each pollutant is the dominant one, as counts and shares."""
+    return reports.dominant_pollutant_share(archive(spark, data_dir).select("city_name", "dominentpol"))
+
+
+DOMINANT_POLLUTANT_SHARE_SQL = """
+SELECT city_name, dominentpol AS dominant_pollutant, count(*) AS readings,
+       count(*) / sum(count(*)) OVER (PARTITION BY city_name) AS share
+FROM reading_archive GROUP BY city_name, dominentpol"""

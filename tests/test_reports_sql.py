@@ -50,6 +50,8 @@ CASES = [
     (sync.serving_sync, sync.SERVING_SYNC_SQL),
     (sync.document_sync, sync.DOCUMENT_SYNC_SQL),
     (sync.export_csv, sync.SERVING_SYNC_SQL),
+    (serving.dominant_pollutant_share, serving.DOMINANT_POLLUTANT_SHARE_SQL),
+    (speed.forecast_accuracy, speed.FORECAST_ACCURACY_SQL),
 ]
 
 
