@@ -6,9 +6,10 @@ from airlake.sources.tables import (
     read_feed,
     read_jdbc,
     read_table,
+    spread,
     table_path,
 )
 from airlake.sources.topics import read_topic
 
 __all__ = ["read_archive", "read_csv", "read_feed", "read_jdbc", "read_table",
-           "read_topic", "table_path"]
+           "read_topic", "spread", "table_path"]

@@ -40,12 +40,27 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*schemas.MESSAGE_FIELDS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame that arrives in fewer partitions than the cluster has cores.
+
+    A small captured file is one split, so per-record work on it (JSON
+    decoding) would run as a single task. Large inputs already have at
+    least as many splits as cores and pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed(spark: SparkSession, path: str, topics=None) -> DataFrame:
-    """Captured topic records (topic, partition, offset, broker time, key, value)."""
+    """Captured topic records (topic, partition, offset, broker time, key, value).
+
+    The topic filter is pushed to the scan; the records are spread over
+    the cluster's cores before any JSON decoding.
+    """
     df = spark.read.parquet(path)
     if topics:
         df = df.where(df.topic.isin(list(topics)))
-    return df
+    return spread(df)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
