@@ -36,7 +36,6 @@ def number_rows(df: DataFrame, order, group: str | None = None, out: str = "posi
     starting position.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ([F.col(group).asc_nulls_last()] if group else []) + [_sort_key(c) for c in order]
     named = {c for c in order if isinstance(c, str)} | ({group} if group else set())
     ties = [F.col(c).asc_nulls_last() for c in df.columns if c not in named
@@ -45,7 +44,7 @@ def number_rows(df: DataFrame, order, group: str | None = None, out: str = "posi
     # shuffle may cut the data differently; the ids are written once to the
     # shared folder so that the block table and the rows agree.
     ensure_checkpoint_dir(spark)
-    ranged = (df.repartitionByRange(n, *keys, *ties)
+    ranged = (range_partition(df, num_partitions, keys + ties)
               .sortWithinPartitions(*keys, *ties)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_id", F.monotonically_increasing_id())
@@ -70,6 +69,17 @@ def number_rows(df: DataFrame, order, group: str | None = None, out: str = "posi
     return joined.select(*df.columns, pos.alias(out))
 
 
+def range_partition(df: DataFrame, num_partitions: int | None, keys) -> DataFrame:
+    """Range-partition on ``keys``; without a count, adaptive execution sizes the ranges.
+
+    Coalescing merges adjacent ranges, so partition order still follows
+    the key order.
+    """
+    if num_partitions:
+        return df.repartitionByRange(num_partitions, *keys)
+    return df.repartitionByRange(*keys)
+
+
 def _orderable(df: DataFrame, name: str) -> bool:
     from pyspark.sql import types as T
     dtype = df.schema[name].dataType

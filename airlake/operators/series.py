@@ -178,3 +178,11 @@ def validation_count(n: int, fraction: float = 0.2) -> int:
     """Samples held out for validation from ``n``: ``ceil(fraction * n)``, exactly."""
     frac = Fraction(fraction).limit_denominator(1_000_000)
     return -(-n * frac.numerator // frac.denominator)
+
+
+def concat_series(*frames: DataFrame) -> DataFrame:
+    """Concatenate per-city samples or predictions by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -5,11 +5,12 @@ from airlake.sources.tables import (
     read_csv,
     read_feed,
     read_jdbc,
+    read_keyed,
     read_table,
     spread,
     table_path,
 )
 from airlake.sources.topics import read_topic
 
-__all__ = ["read_archive", "read_csv", "read_feed", "read_jdbc", "read_table",
+__all__ = ["read_archive", "read_csv", "read_feed", "read_jdbc", "read_keyed", "read_table",
            "read_topic", "spread", "table_path"]

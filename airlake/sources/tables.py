@@ -95,3 +95,23 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
                                upperBound=upper_bound, numPartitions=num_partitions,
                                properties=props)
     return spark.read.jdbc(url, table, properties=props)
+
+
+def read_keyed(spark: SparkSession, table: str, *, keyspace: str | None = None,
+               base_path: str | None = None, log_path: str | None = None, keys=None) -> DataFrame:
+    """Batch scan of a speed-layer keyed table.
+
+    With ``keyspace`` this reads the Cassandra table through its Spark
+    connector (filters on the partition key are pushed to the store).
+    Offline, the table is a Parquet base at ``base_path`` with the stream's
+    change log at ``log_path`` applied (last write per key wins).
+    """
+    if keyspace:
+        return (spark.read.format("org.apache.spark.sql.cassandra")
+                .option("keyspace", keyspace).option("table", table).load())
+    from airlake.streaming.changelog import merged_table
+
+    base = spark.read.parquet(base_path)
+    if not log_path:
+        return base
+    return merged_table(spark, base, log_path, keys)
