@@ -160,7 +160,7 @@ def forecast_run(spark: SparkSession, data_dir: str, as_of=None, model_dir: str
     rows = scaling.expand_horizon(values, as_of).select("city", "step", "timestamp", "aqi")
     out = run_dir(spark, "forecast")
     rows.write.mode("overwrite").parquet(os.path.join(out, "forecast"))
-    rows = spark.read.parquet(os.path.join(out, "forecast"))
+    rows = spark.read.schema(rows.schema).parquet(os.path.join(out, "forecast"))
     existing = None
     if predictions_path is None:
         predictions_path = os.path.join(out, "aqi_predictions")

@@ -50,7 +50,7 @@ def poll_cycle_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     messages, rejected, abandoned = ingest.replay_cycles(
         read_table(spark, data_dir, "station_lists"), read_table(spark, data_dir, "station_details"))
     messages.write.mode("overwrite").parquet(os.path.join(out_dir, "messages"))
-    messages = spark.read.parquet(os.path.join(out_dir, "messages"))
+    messages = spark.read.schema(messages.schema).parquet(os.path.join(out_dir, "messages"))
     publish(messages.select("message"), schemas.TOPICS, path=os.path.join(out_dir, "topics"))
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_stations"))
     abandoned.write.mode("overwrite").parquet(os.path.join(out_dir, "abandoned_lists"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.functions import parse_utc
 from airlake.operators import flatten
 from airlake.operators import reports
 from airlake.sources import read_archive, table_path
@@ -270,7 +271,7 @@ FROM reading_archive
 def station_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per city and UTC day."""
     rows = archive(spark, data_dir).select(
-        "city_name", "idx", flatten.parse_utc("fetch_timestamp").alias("timestamp"))
+        "city_name", "idx", parse_utc("fetch_timestamp").alias("timestamp"))
     return reports.station_count_approx(rows)
 
 

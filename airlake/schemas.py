@@ -133,6 +133,10 @@ REGION_SCHEMA = T.StructType([
     T.StructField("bounds", T.StringType()),
 ])
 
+# Timestamps in CSV exports: microseconds and the UTC offset, so a file read
+# back in any session zone gives the same instants.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # Serving table: the archive flattened to 22 columns.
 SERVING_SCHEMA = T.StructType([
     T.StructField("fetch_timestamp", T.StringType()),

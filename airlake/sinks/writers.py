@@ -70,7 +70,6 @@ def replace_documents(df: DataFrame, target: str, *, mongo_uri: str | None = Non
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
 
 
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -82,7 +81,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     """
     (df.write.mode("overwrite")
      .option("header", "true")
-     .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+     .option("timestampFormat", schemas.CSV_TIMESTAMP_FORMAT)
      .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")

@@ -70,7 +70,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     return (spark.read
             .option("header", "true")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("timestampFormat", schemas.CSV_TIMESTAMP_FORMAT)
             .option("multiLine", "true")
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false")
