@@ -102,8 +102,13 @@ class Forecaster:
     def save(self, path: str) -> None:
         """Store models, statistics and feature list under one folder."""
         spark = SparkSession.getActiveSession()
-        for s, model in enumerate(self.models, start=1):
-            model.write().overwrite().save(os.path.join(path, f"step_{s}"))
+
+        def save_step(item):
+            step, model = item
+            model.write().overwrite().save(os.path.join(path, f"step_{step}"))
+
+        with ThreadPoolExecutor(max_workers=len(self.models) or 1) as pool:
+            list(pool.map(save_step, enumerate(self.models, start=1)))
         self.stats.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(
             os.path.join(path, "scaler"))
         meta = {"learner": {"label": self.learner.label, "kind": self.learner.kind,
@@ -118,7 +123,9 @@ class Forecaster:
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
         learner = Learner(meta["learner"]["label"], meta["learner"]["kind"], meta["learner"]["params"])
         cls = _MODEL_CLASSES[learner.kind]
-        models = [cls.load(os.path.join(path, f"step_{s}")) for s in range(1, meta["steps"] + 1)]
+        with ThreadPoolExecutor(max_workers=meta["steps"]) as pool:
+            models = list(pool.map(lambda s: cls.load(os.path.join(path, f"step_{s}")),
+                                   range(1, meta["steps"] + 1)))
         stats = MinMaxStats.from_frame(spark.read.parquet(os.path.join(path, "scaler")))
         order = {f: i for i, f in enumerate(stats.features)}
         stats = MinMaxStats(tuple(meta["features"]),
@@ -148,6 +155,20 @@ def step_errors(models: list, val: DataFrame) -> DataFrame:
     return scored.agg(F.count(F.lit(1)).alias("n"), *errs)
 
 
+def fit_many(train: DataFrame, learners, horizon: int = schemas.HORIZON_HOURS,
+             parallelism: int = 12) -> list[list]:
+    """Fit every (learner, step) pair; returns the step models per learner, in order.
+
+    All fits are independent jobs over the same persisted samples, so they
+    are submitted together from a pool of driver threads and the cluster
+    interleaves their tasks.
+    """
+    pairs = [(i, s) for i in range(len(learners)) for s in range(1, horizon + 1)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(lambda p: learners[p[0]].estimator(f"label_{p[1]}").fit(train), pairs))
+    return [fitted[i * horizon:(i + 1) * horizon] for i in range(len(learners))]
+
+
 @dataclass
 class Selection:
     """Outcome of fitting several learners and keeping the best."""
@@ -185,9 +206,9 @@ def select(filled: DataFrame, learners=DEFAULT_LEARNERS) -> Selection:
         n_train, n_val = counts.get("train", 0), counts.get("validation", 0)
         if n_train == 0:
             raise series.NoEligibleCityError("no training samples: every city is too short")
+        models_by_learner = fit_many(train, learners)
         results = []
-        for learner in learners:
-            models = fit(train, learner)
+        for learner, models in zip(learners, models_by_learner):
             row = step_errors(models, val).first()
             per_step = [(s, row[f"mse_{s}"]) for s in range(1, len(models) + 1)]
             valid = [m for _, m in per_step if m is not None]
