@@ -61,9 +61,9 @@ def unwrap_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = lists.withColumn("_v", body_variant())
     ok = parsed.where(status_ok(F.col("_v")))
-    data = vpath(F.col("_v"), "$.data")
-    error_text = F.when(data.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(vpath(F.col("_v"), "$.data", "string"), F.to_json(data)))
+    # get_json_object gives a string value as is and anything else as its
+    # JSON text in the original key order.
+    error_text = F.get_json_object(F.col("body"), "$.data")
     json_not_ok = F.col("_v").isNotNull() & F.coalesce(
         vpath(F.col("_v"), "$.status", "string") != "ok", F.lit(True))
     rejected = parsed.where(~status_ok(F.col("_v"))).withColumn(
@@ -72,11 +72,18 @@ def unwrap_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def list_stations(ok_lists: DataFrame) -> DataFrame:
-    """One row per element of each ok list's ``data`` array with an integer ``uid``."""
-    elements = vpath(F.col("_v"), "$.data", f"array<{LIST_ELEMENT.simpleString()}>")
+    """One row per element of each ok list's ``data`` array with an integer ``uid``.
+
+    The array is exploded as VARIANT elements and each element is typed on
+    its own with ``from_json``, which leaves a field NULL when its JSON type
+    does not fit: a quoted or fractional ``uid`` is not an integer, so that
+    element is left out, and a malformed element never hides its neighbours.
+    ``data`` must be a JSON array.
+    """
     exploded = ok_lists.select("request_id", "cycle_started", "city_name", "requested_at",
-                               F.explode(elements).alias("e"))
-    return exploded.where(F.col("e.uid").isNotNull()).select(
+                               F.explode(vpath(F.col("_v"), "$.data", "array<variant>")).alias("_e"))
+    typed = exploded.withColumn("e", F.from_json(F.to_json(F.col("_e")), LIST_ELEMENT))
+    return typed.where(F.col("e.uid").isNotNull()).select(
         "request_id", "cycle_started", "city_name", "requested_at",
         F.col("e.uid").alias("uid"), F.col("e.lat").alias("lat"), F.col("e.lon").alias("lon"),
         F.col("e.station.name").alias("station_name"), F.col("e.aqi").alias("list_aqi"))

@@ -187,6 +187,10 @@ def _is_int(v):
     return isinstance(v, int) and not isinstance(v, bool)
 
 
+def _number(v):
+    return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+
 def list_elements(r):
     data = _json(r["body"]).get("data")
     return [e for e in data if isinstance(e, dict) and _is_int(e.get("uid"))] if isinstance(data, list) else []
@@ -200,8 +204,8 @@ def discovered(lists):
         for e in list_elements(r):
             st = e.get("station") if isinstance(e.get("station"), dict) else {}
             a = e.get("aqi")
-            out.append((r["request_id"], e["uid"], e.get("lat"), e.get("lon"), st.get("name"),
-                        a if isinstance(a, str) or a is None else json.dumps(a)))
+            out.append((r["request_id"], e["uid"], _number(e.get("lat")), _number(e.get("lon")),
+                        st.get("name"), a if isinstance(a, str) or a is None else json.dumps(a)))
     return out
 
 
@@ -214,7 +218,8 @@ def list_rejects(lists):
         error = None
         if isinstance(o, dict) and o.get("status") != "ok":
             d = o.get("data")
-            error = d if isinstance(d, str) or d is None else json.dumps(d, separators=(",", ":"))
+            error = d if isinstance(d, str) or d is None else json.dumps(
+                d, separators=(",", ":"), ensure_ascii=False)
         out.append((r["request_id"], r["http_status"], error))
     return out
 
