@@ -14,8 +14,15 @@ from airlake.session import build_session
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
 MEDIUM = os.path.join(DATA_ROOT, "sf0.01")
-ODD = os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd") \
-    if not os.path.isdir(os.path.join(DATA_ROOT, "odd")) else os.path.join(DATA_ROOT, "odd")
+ODD = os.path.join(DATA_ROOT, "odd") if os.path.isdir(os.path.join(DATA_ROOT, "odd")) \
+    else os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd")
+
+
+def data_params():
+    """The regular and the odd folder (nulls, repeated rows and keys), the latter when present."""
+    odd = pytest.param(ODD, id="odd", marks=pytest.mark.skipif(
+        not os.path.isdir(ODD), reason="no odd-data folder beside the scale folders"))
+    return [pytest.param(MEDIUM, id="sf0.01"), odd]
 
 
 @pytest.fixture(scope="session")

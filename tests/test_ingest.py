@@ -10,11 +10,11 @@ import pytest
 from airlake.operators import ingest as ingest_ops
 from airlake.plans import ingest
 from tests import brute
-from tests.conftest import MEDIUM, ODD
+from tests.conftest import data_params
 from tests.helpers import rows
 
 
-@pytest.fixture(scope="module", params=[ODD, MEDIUM], ids=["odd", "sf0.01"])
+@pytest.fixture(scope="module", params=data_params())
 def data(request):
     d = request.param
     return d, brute.table(d, "station_lists"), brute.table(d, "station_details"), brute.table(d, "regions")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airlake.plans import feed, forecast, serving, series, speed, sync
-from tests.conftest import MEDIUM, ODD, duck
+from tests.conftest import data_params, duck
 from tests.helpers import duck_rows, spark_rows
 
 CASES = [
@@ -55,7 +55,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("data_dir", [MEDIUM, ODD], ids=["sf0.01", "odd"])
+@pytest.mark.parametrize("data_dir", data_params())
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_reference_sql(spark, data_dir, job, sql):
     got = spark_rows(job(spark, data_dir), 6)
