@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from airlake.functions import hour_start
 from airlake.operators.feed import arrival_watermarks
 from airlake.streaming.changelog import write_batch
+from airlake.sources.tables import spread
 from airlake.streaming.jobs import _trigger, speed_rows
 
 MEAN_COLUMNS = {"aqi": "avg_aqi", "pm25": "avg_pm25", "pm10": "avg_pm10",
@@ -140,12 +141,10 @@ def hourly_metrics_exact(raw: DataFrame, work_dir: str, checkpoint: str, trigger
     hour), ``late`` (the late-record side output), and the carried
     ``state`` and ``marks``.
     """
-    rows = speed_rows(raw)
+    def run(raw_batch: DataFrame, batch_id: int) -> None:
+        process_batch(speed_rows(spread(raw_batch)), batch_id, work_dir, delay_minutes)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, work_dir, delay_minutes)
-
-    writer = (rows.writeStream.foreachBatch(run).outputMode("append")
+    writer = (raw.writeStream.foreachBatch(run).outputMode("append")
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
