@@ -252,3 +252,36 @@ def forecast_accuracy(predictions: DataFrame, observed_hourly: DataFrame) -> Dat
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err).alias("bias"),
         F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
+def station_reporting_rate(rows: DataFrame) -> DataFrame:
+    """Per city, UTC day and station: the share of the city's poll cycles the station reported in.
+
+    A poll cycle is a distinct reading time of the city that day. Both
+    counts are distinct counts computed as two grouping levels (the
+    distinct keys first, then their counts), so a busy city-day never sits
+    in one task; the per-day cycle counts (one row per city and day) are
+    joined back.
+    """
+    valid = (rows.where(F.col("city_name").isNotNull() & F.col("idx").isNotNull()
+                        & F.col("timestamp").isNotNull())
+             .select("city_name", utc_date("timestamp").alias("day"), "idx", "timestamp"))
+    cycles = (valid.select("city_name", "day", "timestamp").distinct()
+              .groupBy("city_name", "day").agg(F.count(F.lit(1)).alias("city_cycles")))
+    reported = (valid.distinct().groupBy("city_name", "day", "idx")
+                .agg(F.count(F.lit(1)).alias("cycles_reported")))
+    return (reported.join(cycles, ["city_name", "day"])
+            .withColumn("rate", F.col("cycles_reported") / F.col("city_cycles")))
+
+
+def unhealthy_hours(hourly: DataFrame, threshold: float = 100.0) -> DataFrame:
+    """Per city and UTC day: hours whose mean AQI is at or above ``threshold`` (the red band).
+
+    Reports the number of such hours, the hours with a mean at all, and the
+    day's worst hourly mean.
+    """
+    return (hourly.where(F.col("avg_aqi").isNotNull())
+            .groupBy("city_name", utc_date("window_start").alias("day"))
+            .agg(F.sum((F.col("avg_aqi") >= threshold).cast("int")).cast("long").alias("unhealthy_hours"),
+                 F.count(F.lit(1)).alias("hours"),
+                 F.max("avg_aqi").alias("worst_avg_aqi")))

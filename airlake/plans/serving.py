@@ -289,3 +289,23 @@ DOMINANT_POLLUTANT_SHARE_SQL = """
 SELECT city_name, dominentpol AS dominant_pollutant, count(*) AS readings,
        count(*) / sum(count(*)) OVER (PARTITION BY city_name) AS share
 FROM reading_archive GROUP BY city_name, dominentpol"""
+
+
+def station_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, UTC day and station: share of the city's poll cycles with a reading from it."""
+    rows = archive(spark, data_dir).select(
+        "city_name", "idx", parse_utc("fetch_timestamp").alias("timestamp"))
+    return reports.station_reporting_rate(rows)
+
+
+STATION_REPORTING_RATE_SQL = """
+WITH v AS (
+  SELECT DISTINCT city_name, CAST(TRY_CAST(fetch_timestamp AS TIMESTAMP) AS DATE) AS day, idx,
+         TRY_CAST(fetch_timestamp AS TIMESTAMP) AS ts
+  FROM reading_archive
+  WHERE city_name IS NOT NULL AND idx IS NOT NULL AND TRY_CAST(fetch_timestamp AS TIMESTAMP) IS NOT NULL),
+c AS (SELECT city_name, day, count(DISTINCT ts) AS city_cycles FROM v GROUP BY city_name, day),
+r AS (SELECT city_name, day, idx, count(*) AS cycles_reported FROM v GROUP BY city_name, day, idx)
+SELECT r.city_name, r.day, r.idx, r.cycles_reported, c.city_cycles,
+       r.cycles_reported / c.city_cycles AS rate
+FROM r JOIN c ON r.city_name = c.city_name AND r.day = c.day"""

@@ -52,6 +52,8 @@ CASES = [
     (sync.export_csv, sync.SERVING_SYNC_SQL),
     (serving.dominant_pollutant_share, serving.DOMINANT_POLLUTANT_SHARE_SQL),
     (speed.forecast_accuracy, speed.FORECAST_ACCURACY_SQL),
+    (serving.station_reporting_rate, serving.STATION_REPORTING_RATE_SQL),
+    (speed.unhealthy_hours, speed.UNHEALTHY_HOURS_SQL),
 ]
 
 
