@@ -6,7 +6,7 @@ import collections
 import datetime as dt
 import os
 
-from airlake.plans import forecast, serving, sync
+from airlake.plans import forecast, serving, speed, sync
 from tests import brute
 from tests.conftest import MEDIUM, ODD, SMALL
 
@@ -78,3 +78,18 @@ def test_expand_horizon_default_base(spark):
     rows = forecast.expand_horizon(spark, SMALL).collect()
     assert rows and all(r.timestamp.replace(tzinfo=None) - dt.datetime(2026, 5, 1)
                         == dt.timedelta(hours=r.step) for r in rows)
+
+
+def test_preview_returns_distinct_stored_rows(spark):
+    from airlake.operators.reports import preview
+
+    df = spark.createDataFrame([(1, "a")] * 30 + [(2, "b"), (3, "c")], "x int, y string")
+    got = preview(df, 3).collect()
+    assert sorted(tuple(r) for r in got) == [(1, "a"), (2, "b"), (3, "c")]
+    assert len(preview(df, 5).collect()) == 3
+    store = spark.read.parquet(os.path.join(ODD, "reading_store.parquet")) if os.path.isdir(ODD) else None
+    if store is not None:
+        rows = [tuple(r) for r in speed.preview(spark, ODD).collect()]
+        assert len(rows) == len(set(rows)) == 5
+        stored = {tuple(r) for r in store.collect()}
+        assert all(r in stored for r in rows)
