@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.functions import aqi_band as band_of
-from airlake.functions import geo_at, measurement, parse_utc, utc_literal
+from airlake.functions import geo_at, measurement, parse_utc, utc_date, utc_literal
 
 
 def _measurements():
@@ -61,7 +61,7 @@ def flatten_speed(messages: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def serving_view(messages: DataFrame) -> DataFrame:
+def serving_view(messages: DataFrame, keep=()) -> DataFrame:
     """Light serving view for dashboard queries: only the columns they use.
 
     Keeping the projection small lets the Parquet scan read only
@@ -72,7 +72,7 @@ def serving_view(messages: DataFrame) -> DataFrame:
         "city_name", "idx", "aqi",
         F.col("city.name").alias("station_name"),
         measurement("pm25").alias("pm25"),
-        parse_utc("fetch_timestamp").alias("timestamp"))
+        parse_utc("fetch_timestamp").alias("timestamp"), *keep)
 
 
 def filter_cities(df: DataFrame, cities, column: str = "city_name") -> DataFrame:
@@ -80,9 +80,19 @@ def filter_cities(df: DataFrame, cities, column: str = "city_name") -> DataFrame
     return df.where(F.col(column).isin(list(cities)))
 
 
-def filter_time(df: DataFrame, start, end, column: str = "timestamp") -> DataFrame:
-    """Rows with ``start <= time <= end`` (both ends included); NULL time is excluded."""
-    return df.where(F.col(column).between(utc_literal(start), utc_literal(end)))
+def filter_time(df: DataFrame, start, end, column: str = "timestamp",
+                day_column: str | None = None) -> DataFrame:
+    """Rows with ``start <= time <= end`` (both ends included); NULL time is excluded.
+
+    With ``day_column`` (a date partition column such as ``fetch_day``) the
+    same range is also stated on the day, which prunes whole partitions
+    before any file is opened.
+    """
+    lo, hi = utc_literal(start), utc_literal(end)
+    out = df.where(F.col(column).between(lo, hi))
+    if day_column:
+        out = out.where(F.col(day_column).between(utc_date(lo), utc_date(hi)))
+    return out
 
 
 class MissingFeaturesError(ValueError):

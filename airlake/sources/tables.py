@@ -27,17 +27,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, with_day: bool = False) -> DataFrame:
     """Scan the nested reading archive.
 
     Works on a single Parquet file and on the city-partitioned folder the
     archive stream writes; there ``city_name`` comes back from the folder
     names (the NULL city from its default partition). The declared schema
     keeps column types stable and stops partition-value type inference from
-    turning a numeric-looking city name into a number.
+    turning a numeric-looking city name into a number. ``with_day`` also
+    returns the ``fetch_day`` partition column of an archive written by day.
     """
-    df = spark.read.schema(schemas.ARCHIVE_SCHEMA).parquet(path)
-    return df.select(*schemas.MESSAGE_FIELDS)
+    schema = schemas.ARCHIVE_SCHEMA
+    if with_day:
+        schema = T.StructType(schema.fields + [T.StructField("fetch_day", T.DateType())])
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*schemas.MESSAGE_FIELDS, *(["fetch_day"] if with_day else []))
 
 
 def spread(df: DataFrame) -> DataFrame:

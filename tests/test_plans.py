@@ -61,3 +61,21 @@ def test_row_numbering_windows_only_the_block_table(spark):
     windows = [i for i, line in enumerate(lines) if "Window [" in line]
     assert windows and all(i > broadcast for i in windows)
     assert any("BroadcastHashJoin" in line for line in lines[:broadcast])
+
+
+def test_day_partitions_prune_time_ranges(spark, tmp_path):
+    from airlake import schemas
+    from airlake.sources import read_topic
+    from airlake.streaming import jobs
+
+    out = str(tmp_path / "archive")
+    raw = read_topic(spark, schemas.HISTORICAL_TOPIC, capture_path=table_path(SMALL, "feed_messages"))
+    jobs.archive_stream(raw, out, str(tmp_path / "chk"), "available-now", by_day=True).awaitTermination()
+    by_day = read_archive(spark, out, with_day=True)
+    view = flatten.serving_view(by_day, keep=("fetch_day",))
+    start, end = "2026-04-20 00:00:00", "2026-04-21 12:00:00"
+    pruned = flatten.filter_time(view, start, end, day_column="fetch_day")
+    assert "PartitionFilters: [isnotnull(fetch_day" in _formatted(pruned)
+    plain = flatten.filter_time(flatten.serving_view(read_archive(spark, out)), start, end)
+    assert sorted(map(str, pruned.drop("fetch_day").collect())) == sorted(map(str, plain.collect()))
+    assert plain.count() > 0
