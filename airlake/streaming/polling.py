@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.operators import ingest
+from airlake.session import ensure_checkpoint_dir
 from airlake.sinks import publish
 
 Transport = Callable[[str], "tuple[int | None, str]"]
@@ -109,21 +110,23 @@ def poll_cycle(spark: SparkSession, regions: DataFrame, transport: Transport, ap
     """Run one polling cycle and publish its messages to both topics; return the messages.
 
     All messages of the cycle share one ``fetch_timestamp``, the cycle's
-    start. The responses are persisted for the cycle, so each URL is
-    requested once even though several steps read them.
+    start. The responses are checkpointed to the shared folder as soon as
+    they arrive, so each URL is requested once even though several steps
+    read them, and a lost executor cannot make the cycle ask again.
     """
+    ensure_checkpoint_dir(spark)
     cycle_started = cycle_started or _now()
     stamp = F.lit(cycle_started.isoformat()).cast("string")
     lists = (fetch_lists(regions, transport, api_base, token)
              .withColumn("cycle_started", F.try_to_timestamp(F.concat(stamp, F.lit("Z"))))
              .withColumn("request_id", F.monotonically_increasing_id())
-             .persist())
+             .checkpoint(eager=True))
     ok, _ = ingest.unwrap_lists(lists)
     stations = ingest.list_stations(ok)
     details = (fetch_details(stations, transport, api_base, token, **detail_options)
                .withColumn("cycle_started", F.try_to_timestamp(F.concat(stamp, F.lit("Z"))))
                .withColumn("request_id", F.monotonically_increasing_id())
-               .persist())
+               .checkpoint(eager=True))
     messages, _, _ = ingest.replay_cycles(lists, details)
     if topics_path or bootstrap_servers:
         publish(messages.select("message"), schemas.TOPICS, path=topics_path,
