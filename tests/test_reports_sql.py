@@ -1,4 +1,4 @@
-"""Every job that has reference SQL equals it, on the regular and the odd tables."""
+"""Every job with an SQL statement of its result equals it, on the regular and the odd tables."""
 
 from __future__ import annotations
 
