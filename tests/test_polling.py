@@ -42,3 +42,35 @@ def test_polled_cycle_equals_replayed_capture(spark, tmp_path):
     replayed = {(r.city_name, r.uid): json.loads(r.message) for r in expected.collect()}
     assert polled == replayed and polled
     assert spark.read.parquet(topics).count() == 2 * len(polled)
+
+
+def test_poll_stream_publishes_cycles(spark, tmp_path):
+    import glob
+    import time
+
+    from airlake.streaming.polling import poll_stream
+
+    lists = read_table(spark, SMALL, "station_lists")
+    details = read_table(spark, SMALL, "station_details")
+    regions = read_table(spark, SMALL, "regions")
+    cycle = lists.agg(F.min("cycle_started")).first()[0]
+    one_lists = lists.where(F.col("cycle_started") == cycle).limit(2)
+    bounds = {r.city_name: r.bounds for r in regions.collect()}
+    responses = {API + STATION_LIST_PATH.format(bounds=bounds[r.city_name], token=TOKEN):
+                 (r.http_status, r.body) for r in one_lists.collect()}
+    responses.update({API + STATION_DETAIL_PATH.format(uid=r.uid, token=TOKEN): (r.http_status, r.body)
+                      for r in details.where(F.col("cycle_started") == cycle).collect()})
+    polled_regions = regions.join(one_lists.select("city_name"), "city_name", "left_semi")
+    topics = str(tmp_path / "topics")
+    query = poll_stream(spark, polled_regions, ReplayTransport(responses), API, TOKEN,
+                        str(tmp_path / "chk"), every="1 second", topics_path=topics, pause_seconds=0.0)
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline and not glob.glob(topics + "/topic=*/*.parquet"):
+            time.sleep(1)
+    finally:
+        query.stop()
+    published = spark.read.parquet(topics)
+    assert published.count() > 0
+    stamps = {json.loads(r.value)["fetch_timestamp"] for r in published.collect()}
+    assert len(stamps) >= 1
