@@ -55,6 +55,8 @@ DEFAULT_LEARNERS = (
     Learner("ridge(regParam=0.1)", "ridge", {"regParam": 0.1}),
 )
 
+SAMPLES_PER_PARTITION = 2_000
+
 _MODEL_CLASSES = {"ridge": LinearRegressionModel, "gbt": GBTRegressionModel}
 
 
@@ -193,11 +195,14 @@ def select(filled: DataFrame, learners=DEFAULT_LEARNERS) -> Selection:
     ensure_checkpoint_dir(filled.sparkSession)
     filled = filled.checkpoint(eager=True)
     samples, stats = prepare(filled)
-    # Samples are few but each carries 264 inputs; spreading them over the
-    # cluster's default parallelism keeps every fit from running as one task.
+    # Samples are few but each carries 264 inputs. About 2,000 per partition
+    # keeps every fit parallel without flooding a large cluster with tiny
+    # tasks; the sample count is bounded by the (checkpointed) series rows.
     spark = filled.sparkSession
+    partitions = max(1, min(spark.sparkContext.defaultParallelism,
+                            -(-filled.count() // SAMPLES_PER_PARTITION)))
     samples = (samples.select("features", *label_cols(), "split")
-               .repartition(spark.sparkContext.defaultParallelism).persist())
+               .repartition(partitions).persist())
     try:
         train = samples.where(F.col("split") == "train")
         val = samples.where(F.col("split") == "validation")
