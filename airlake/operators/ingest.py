@@ -43,6 +43,7 @@ def has_key(v: Column, path: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when the parsed body is a JSON object (not an array, scalar or invalid text)."""
     return vpath(v, "$", "map<string,variant>").isNotNull()
 
 
