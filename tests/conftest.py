@@ -19,10 +19,15 @@ ODD = os.path.join(DATA_ROOT, "odd") if os.path.isdir(os.path.join(DATA_ROOT, "o
 
 
 def data_params():
-    """The regular and the odd folder (nulls, repeated rows and keys), the latter when present."""
-    odd = pytest.param(ODD, id="odd", marks=pytest.mark.skipif(
-        not os.path.isdir(ODD), reason="no odd-data folder beside the scale folders"))
-    return [pytest.param(MEDIUM, id="sf0.01"), odd]
+    """The folder the comparison tests run on.
+
+    The odd folder (nulls, repeated rows and keys, broken records) holds
+    everything the regular data holds plus the edge cases; the sf0.01
+    folder stands in when the odd copy is absent.
+    """
+    if os.path.isdir(ODD):
+        return [pytest.param(ODD, id="odd")]
+    return [pytest.param(MEDIUM, id="sf0.01")]
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Every job with an SQL statement of its result equals it, on the regular and the odd tables."""
+"""Every job with an SQL statement of its result equals it (odd tables, else sf0.01)."""
 
 from __future__ import annotations
 
