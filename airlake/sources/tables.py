@@ -55,16 +55,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def read_feed(spark: SparkSession, path: str, topics=None) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, topics=None, for_decoding: bool = True) -> DataFrame:
     """Captured topic records (topic, partition, offset, broker time, key, value).
 
-    The topic filter is pushed to the scan; the records are spread over
-    the cluster's cores before any JSON decoding.
+    The topic filter is pushed to the scan. With ``for_decoding`` the
+    records are spread over the cluster's cores first, for jobs that decode
+    every record's JSON; jobs that only group or join the raw bytes read the
+    splits as they are.
     """
     df = spark.read.parquet(path)
     if topics:
         df = df.where(df.topic.isin(list(topics)))
-    return spread(df)
+    return spread(df) if for_decoding else df
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
