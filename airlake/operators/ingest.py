@@ -143,7 +143,8 @@ def build_message(v: Column, fetch_timestamp: Column, city_name: Column) -> Colu
     return F.to_json(msg, {"ignoreNullFields": "false"})
 
 
-def replay_cycles(lists: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def replay_cycles(lists: DataFrame, details: DataFrame,
+                  keep: list | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rebuild the messages each captured poll cycle would have published.
 
     Returns ``(messages, rejected_stations, abandoned_lists)``. Within a
@@ -152,8 +153,15 @@ def replay_cycles(lists: DataFrame, details: DataFrame) -> tuple[DataFrame, Data
     list yields at most one message, from the latest detail response of
     that cycle and uid, if it is usable. Every step is a grouped aggregate
     or an equi-join on (cycle, uid); nothing is ordered across a cycle.
+
+    When the three outputs are all written, pass a list as ``keep``: the
+    parsed lists and the latest details are then persisted (and appended to
+    it, for the caller to unpersist), so the bodies are parsed once.
     """
     parsed = lists.withColumn("_v", body_variant()).withColumn("_ok", status_ok(F.col("_v")))
+    if keep is not None:
+        parsed = parsed.persist()
+        keep.append(parsed)
     first_fail = (parsed.where(~F.col("_ok")).groupBy("cycle_started")
                   .agg(F.min("requested_at").alias("_fail_at")))
     marked = parsed.join(first_fail, "cycle_started", "left")
@@ -168,6 +176,9 @@ def replay_cycles(lists: DataFrame, details: DataFrame) -> tuple[DataFrame, Data
                       F.col("_d.http_status").alias("http_status"), F.col("_d.body").alias("body")))
     latest = latest.withColumn("_dv", body_variant()).withColumn(
         "reason", detail_rejection(F.col("_dv")))
+    if keep is not None:
+        latest = latest.persist()
+        keep.append(latest)
     joined = stations.join(latest, ["cycle_started", "uid"], "left")
     usable = joined.where(F.col("detail_request_id").isNotNull() & F.col("reason").isNull())
     messages = usable.select(

@@ -47,11 +47,17 @@ def poll_cycle_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``<out_dir>/abandoned_lists``. Returns the messages.
     """
     out_dir = out_dir or run_dir(spark, "poll-replay")
-    messages, rejected, abandoned = ingest.replay_cycles(
-        read_table(spark, data_dir, "station_lists"), read_table(spark, data_dir, "station_details"))
-    messages.write.mode("overwrite").parquet(os.path.join(out_dir, "messages"))
+    cached: list = []
+    try:
+        messages, rejected, abandoned = ingest.replay_cycles(
+            read_table(spark, data_dir, "station_lists"), read_table(spark, data_dir, "station_details"),
+            keep=cached)
+        messages.write.mode("overwrite").parquet(os.path.join(out_dir, "messages"))
+        rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_stations"))
+        abandoned.write.mode("overwrite").parquet(os.path.join(out_dir, "abandoned_lists"))
+    finally:
+        for frame in cached:
+            frame.unpersist()
     messages = spark.read.schema(messages.schema).parquet(os.path.join(out_dir, "messages"))
     publish(messages.select("message"), schemas.TOPICS, path=os.path.join(out_dir, "topics"))
-    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_stations"))
-    abandoned.write.mode("overwrite").parquet(os.path.join(out_dir, "abandoned_lists"))
     return messages
