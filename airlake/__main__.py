@@ -33,6 +33,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the arguments, then list the jobs or run one."""
     parser = argparse.ArgumentParser(prog="python -m airlake", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="job name, or 'list' to print the jobs")

@@ -61,6 +61,7 @@ _MODEL_CLASSES = {"ridge": LinearRegressionModel, "gbt": GBTRegressionModel}
 
 
 def label_cols(horizon: int = schemas.HORIZON_HOURS) -> list[str]:
+    """Names of the per-step target columns, ``label_1`` first."""
     return [f"label_{s}" for s in range(1, horizon + 1)]
 
 

@@ -16,10 +16,12 @@ TREND_RANGE = ("2026-03-01 00:00:00", "2026-05-01 00:00:00")
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reading archive of a data folder."""
     return read_archive(spark, table_path(data_dir, "reading_archive"))
 
 
 def serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as the narrow serving view the dashboard queries use."""
     return flatten.serving_view(archive(spark, data_dir))
 
 
