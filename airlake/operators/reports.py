@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlake.functions import aqi_band, mean_half_away, mean_half_up, utc_date, utc_hour_of_day
+from airlake.functions import (
+    aqi_band,
+    hour_start,
+    mean_half_away,
+    mean_half_up,
+    utc_date,
+    utc_hour_of_day,
+)
 
 
 def row_count(df: DataFrame, table_name: str) -> DataFrame:
@@ -240,8 +247,6 @@ def forecast_accuracy(predictions: DataFrame, observed_hourly: DataFrame) -> Dat
     predicted minus observed) and root mean squared error; predictions
     whose hour has no observation are counted as unmatched.
     """
-    from airlake.functions import hour_start
-
     keyed = predictions.select("city", "aqi", hour_start("timestamp").alias("hour"))
     obs = observed_hourly.select(F.col("city_name").alias("city"), "hour", F.col("aqi").alias("_obs"))
     joined = keyed.join(obs, ["city", "hour"], "left")
