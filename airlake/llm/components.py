@@ -18,6 +18,13 @@ def _lowest(links: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.join(low, "near")
 
 
+def _settled(down: DataFrame) -> bool:
+    """Whether every node has one link to a node that has none."""
+    ends = down.select(F.col("near").alias("node"), F.lit(1).alias("above")).union(down.select("far", F.lit(0)))
+    links, roots = F.sum("above"), F.min("above")
+    return ends.groupBy("node").agg(links.alias("links"), roots.alias("root")).where("links > 1 or links = 1 and root = 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The lowest node that each linked node reaches: (node, component).
 
@@ -30,16 +37,13 @@ def components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     pairs = links.dropna().where(F.col(a) != F.col(b))
     down = pairs.select(F.greatest(a, b).alias("near"), F.least(a, b).alias("far")).distinct().checkpoint()
-    state = None
-    while True:
-        now = down.agg(F.count("*"), F.sum(F.xxhash64("near", "far").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return (down.select(F.col("near").alias("node"), F.col("far").alias("component"))
-                    .union(down.select("far", "far").distinct()))
-        state = now
+    while not _settled(down):
         both = down.union(down.select("far", "near"))
         large = (_lowest(both, down.select(F.col("far").alias("near"), F.col("near").alias("far")))
                  .select(F.col("far").alias("near"), F.least("low", "near").alias("far")).distinct().checkpoint())
         small = _lowest(large, large)
-        moved = small.where("far != low").select(F.col("far").alias("near"), F.col("low").alias("far"))
-        down = moved.union(small.select("near", F.col("low").alias("far"))).distinct().checkpoint()
+        moved = F.explode(F.array(F.struct(F.col("far").alias("near"), F.col("low").alias("far")),
+                                  F.struct("near", F.col("low").alias("far"))))
+        down = small.select(moved.alias("link")).select("link.*").where("near != far").distinct().checkpoint()
+    return (down.select(F.col("near").alias("node"), F.col("far").alias("component"))
+            .union(down.select("far", "far").distinct()))

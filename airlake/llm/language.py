@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.samples import bucket, spread_sample
+from airlake.llm.samples import bucket, learned, spread_sample
 from airlake.llm.text import LETTER_RUNS, LOWER, row_sums, text_runs
 
 FEATURES = 4096
@@ -49,16 +49,14 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return (code * np.uint32(2654435761)) >> np.uint32(20), np.searchsorted(at, offsets)
 
 
-def _profiles(column: pa.Array) -> pa.Array:
+def _profiles(column: pa.Array) -> np.ndarray:
     """Each text's relative trigram frequencies."""
-    out = []
+    out = np.empty((len(column), FEATURES), np.float32)
     for first, last, data, offsets in text_runs(column):
         grams, bounds = _trigrams(data, offsets)
-        rows = np.repeat(np.arange(last - first), np.diff(bounds))
-        counts = np.bincount(rows * FEATURES + grams, minlength=(last - first) * FEATURES)
-        shares = counts.reshape(-1, FEATURES) / np.maximum(np.diff(bounds), 1)[:, None]
-        out += [row.tobytes() for row in shares.astype(np.float32)]
-    return pa.array(out, pa.binary())
+        for row, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False), first):
+            out[row] = np.bincount(grams[a:b], minlength=FEATURES) / max(b - a, 1)
+    return out
 
 
 def _machine(x: np.ndarray, y: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
@@ -85,24 +83,13 @@ def _grouped(means: np.ndarray) -> list[list[int]]:
     return [sorted(g) for g in groups]
 
 
-def train_language_model(docs: DataFrame, text: str = "text", language: str = "lang",
-                         sample: int = 3000) -> LanguageModel:
-    """Learn from the whole texts of at most `sample` documents, the same number for each language.
-
-    Rows without a text or language are left out. Without any row the model knows no language and
-    predicts `und` everywhere.
-    """
-    rows = docs.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
-    profile = F.arrow_udf(_profiles, "binary")
-    found = spread_sample(rows, "lang", sample).select("lang", profile("text").alias("profile")).toArrow()
-    names = found["lang"].to_pylist()
+def fit(rows: pa.Table) -> LanguageModel:
+    """Learn from a table with text and lang."""
+    names = rows["lang"].to_pylist()
     languages = sorted(set(names))
-    if not languages:
-        return LanguageModel([], [], [], np.zeros((FEATURES, 0), np.float32), np.zeros(0, np.float32))
-    x = np.stack([np.frombuffer(p, np.float32) for p in found["profile"].to_pylist()])
-    y = np.array([languages.index(n) for n in names])
-    scale = 1 / (x.std(0) + x.std() * 0.3 + 1e-6)
-    x = x * scale / FEATURES ** 0.5
+    x, y = _profiles(rows["text"].chunk(0)), np.array([languages.index(n) for n in names])
+    scale = 1 / (x.std(0) + x.std() * 0.3 + 1e-6) / FEATURES**0.5
+    x *= scale
     families = _grouped(np.stack([x[y == k].mean(0) for k in range(len(languages))]))
     pairs = [p for group in families for p in combinations(group, 2)]
     machines = [_machine(x, np.where(np.isin(y, group), 1, -1).astype(np.float32)) if len(families) > 1
@@ -110,10 +97,22 @@ def train_language_model(docs: DataFrame, text: str = "text", language: str = "l
     for a, b in pairs:
         own = (y == a) | (y == b)
         machines.append(_machine(x[own], np.where(y[own] == a, 1, -1).astype(np.float32)))
-    weights = np.stack([w for w, _ in machines], 1) * (scale / FEATURES ** 0.5)[:, None]
+    weights = np.stack([w for w, _ in machines], 1) * scale[:, None]
     return LanguageModel(languages, families, pairs, weights.astype(np.float32), np.array([b for _, b in machines]))
 
 
+def train_language_model(docs: DataFrame, text: str = "text", language: str = "lang",
+                         sample: int = 3000) -> LanguageModel:
+    """Learn from the whole texts of at most `sample` documents, the same number for each language.
+
+    Rows without a text or language are left out. Without any row the model knows no language and
+    predicts `und` everywhere.
+    """
+    rows = docs.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
+    nothing = LanguageModel([], [], [], np.zeros((FEATURES, 0), np.float32), np.zeros(0, np.float32))
+    return learned(spread_sample(rows, "lang", sample), fit) or nothing
+
+
 def classify(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Index of each text's language and a score from 0 to 1, however long the text is."""
     best, sure = np.zeros(len(column), np.int64), np.zeros(len(column))

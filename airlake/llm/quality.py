@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.samples import bucket, spread_sample
+from airlake.llm.samples import bucket, learned, spread_sample, weights_of
 from airlake.llm.text import LETTERS_AND_MARKS, text_runs, token_hashes, tokens
 
 BITS = 20
@@ -79,10 +79,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 8000)
     shares = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
     chosen = F.broadcast(spread_sample(known, "quality", sample))  # at most `sample` rows
     rows = docs.select("doc_id", "text").dropna().join(chosen, "doc_id").select("text", "quality")
-    found = rows.orderBy(F.xxhash64("text")).limit(2 * sample).toArrow()
-    y = found["quality"].to_numpy().astype(np.float64)
-    each = {v: n / max((y == v).sum(), 1) * len(y) / sum(shares.values()) for v, n in shares.items()}
-    return learn(pa.chunked_array(found["text"]).combine_chunks(), y, np.array([each[v] for v in y.astype(int)]))
+
+    def start(found: pa.Table) -> np.ndarray:
+        y = found["quality"].to_numpy().astype(np.float64)
+        return learn(found["text"].chunk(0), y, weights_of(y, shares))
+
+    weights = learned(rows.orderBy(F.xxhash64("text")).limit(2 * sample), start)
+    return np.zeros(_FIXED + (1 << BITS), np.float32) if weights is None else weights
 
 
 def score_texts(weights: np.ndarray, column: pa.Array) -> np.ndarray:

@@ -1,7 +1,12 @@
-"""Bounded samples of rows, and the hash that splits documents into learning and held-out parts."""
+"""Bounded samples of rows to learn from, and the hash that splits documents into learning and held-out parts."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +36,24 @@ def spread_sample(rows: DataFrame, strata: str, most: int) -> DataFrame:
     order = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
     chance = F.pmod(order, F.lit(1_000_003)) / 1_000_003.0
     return rows.where(chance < odds).orderBy(order).limit(most)
+
+
+def weights_of(labels: np.ndarray, counts: dict[int, int]) -> np.ndarray:
+    """Weights that give the labels of a sample the shares that they have among all rows, 1 on average."""
+    each = {value: n / max((labels == value).sum(), 1) * len(labels) / sum(counts.values()) for value, n in counts.items()}
+    return np.array([each[value] for value in labels.astype(int)])
+
+
+def learned[Model](rows: DataFrame, fit: Callable[[pa.Table], Model]) -> Model | None:
+    """What `fit` makes of a bounded sample of rows, in one task so that the driver needs no memory for it.
+
+    Without any row the result is null.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [b for b in batches if b.num_rows]
+        if found:
+            model = fit(pa.Table.from_batches(found).combine_chunks())
+            yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    models = rows.coalesce(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(models[0][0]) if models else None

@@ -89,31 +89,28 @@ def fingerprint_groups(marks: DataFrame, distance: int = 4) -> DataFrame:
     """Groups of fingerprints linked by at most `distance` differing bits: (fingerprint, group).
 
     `marks` has one row for each distinct fingerprint; fingerprints without a link are left out.
-    No group is spelled out in pairs: first each fingerprint is compared with the lowest one that
-    shares a segment value with it, then only links between different groups are added.
+    Groups are not spelled out in pairs: each fingerprint is first tied to the lowest one near it that
+    shares a segment value with it, and then only links between different ones of these are added.
     """
     table = _table(marks, distance)
-    lowest = table.groupBy("segment", "value").agg(F.min("fingerprint").alias("low")).where(F.col("low").isNotNull())
-    lowest = lowest.checkpoint()
-    stars = (table.join(lowest, ["segment", "value"]).where((F.col("low") != F.col("fingerprint")) & _near("low", "fingerprint", distance))
-             .select("fingerprint", "low").distinct().checkpoint())
-    known = components(stars).withColumnsRenamed({"node": "fingerprint", "component": "group"})
-    grouped = marks.join(known, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group", "fingerprint").alias("group")).checkpoint()
-    table = _table(grouped, distance).select("segment", "value", "width", F.col("fingerprint").alias("other"), F.col("group").alias("other_group"))
-    probes = _probes(_table(grouped, distance)).select("segment", "value", "fingerprint", "group")
-    apart = (F.col("group") != F.col("other_group")) & _near("fingerprint", "other", distance)
+    lowest = table.groupBy("segment", "value").agg(F.min("fingerprint").alias("low")).checkpoint()
+    near = F.when(_near("low", "fingerprint", distance), F.col("low"))
+    first = table.join(lowest, ["segment", "value"]).groupBy("fingerprint").agg(
+        F.coalesce(F.min(near), "fingerprint").alias("first")).checkpoint()
+    table = _table(first, distance).select("segment", "value", F.col("fingerprint").alias("other"), F.col("first").alias("other_first"))
+    probes = _probes(_table(first, distance)).select("segment", "value", "fingerprint", "first")
+    apart = (F.col("first") != F.col("other_first")) & _near("fingerprint", "other", distance)
     meets = (probes["segment"] == table["segment"]) & (probes["value"] == table["value"])
-    links = probes.join(table, meets & apart).select("group", "other_group").distinct()
-    merged = components(links).withColumnsRenamed({"node": "group"})
-    return (grouped.join(merged, "group", "left")
-            .select("fingerprint", F.coalesce("component", "group").alias("group")))
+    links = probes.join(table, meets & apart).select("first", "other_first").distinct()
+    found = components(links.union(first.select("fingerprint", "first")))
+    return found.select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
 
 
 def _with_components(marks: DataFrame, distance: int) -> DataFrame:
     """Add component_id, the smallest doc_id reachable, to rows with doc_id and fingerprint."""
     firsts = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    groups = firsts.join(fingerprint_groups(firsts.select("fingerprint"), distance), "fingerprint").checkpoint()
+    groups = firsts.join(fingerprint_groups(firsts.select("fingerprint"), distance), "fingerprint", "left")
+    groups = groups.withColumn("group", F.coalesce("group", "fingerprint")).checkpoint()
     names = groups.groupBy("group").agg(F.min("first").alias("component_id")).checkpoint()
     return marks.join(groups.join(names, "group").select("fingerprint", "group", "component_id").checkpoint(), "fingerprint")
 

@@ -8,6 +8,7 @@ inputs and all weights are learned in numpy from a bounded sample of labelled do
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.samples import bucket, spread_sample
+from airlake.llm.samples import bucket, learned, spread_sample, weights_of
 from airlake.llm.text import LETTER_RUNS, row_max, span_hashes, text_runs, tokens
 
 WINDOW, STEP, UNITS = 16, 8, 10
@@ -47,10 +48,11 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.stack(buckets), found.bounds
 
 
-def _inputs(odds: list[np.ndarray]) -> np.ndarray:
+def _inputs(odds: Iterable[np.ndarray]) -> np.ndarray:
     """Network inputs of words from their log odds (an array for each input), and a last row for no word."""
-    out = np.zeros((len(odds[0]) + 1, INPUTS), np.float32)
+    out = None
     for k, column in enumerate(odds):
+        out = np.zeros((len(column) + 1, INPUTS), np.float32) if out is None else out
         np.divide(column, 3, out=out[:-1, k])
     out[-1, -1] = 1
     return out
@@ -64,7 +66,7 @@ def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     row = np.repeat(np.arange(len(n)), count)
     first = bounds[row] + (np.arange(len(row)) - ends[row]) * STEP
     index = first[:, None] + np.arange(WINDOW)
-    return np.where(index < bounds[row + 1][:, None], index, -1), ends
+    return np.where(index < bounds[row + 1][:, None], index, -1).astype(np.int32), ends
 
 
 def _direction(weights: Weights, side: str, x: np.ndarray, keep: list | None) -> np.ndarray:
@@ -186,11 +188,10 @@ def _calibrated(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def fit(texts: pa.Array, y: np.ndarray, weight: np.ndarray) -> ToxicityModel:
     """Learn from texts with labels y; `weight` says for how many documents each one stands."""
     runs = [_buckets(data, offsets) for _, _, data, offsets in text_runs(texts)]
-    if not runs:
-        return ToxicityModel(np.zeros((len(PREFIXES) + 1) << _BITS, np.float32), new_weights(), np.zeros(3))
     buckets = np.concatenate([b for b, _ in runs], 1)
     starts = np.concatenate([[0], np.cumsum([b.shape[1] for b, _ in runs])])
     bounds = np.concatenate([b[:-1] + s for (_, b), s in zip(runs, starts, strict=False)] + [starts[-1:]])
+    del runs
     row = np.repeat(np.arange(len(y)), np.diff(bounds))
     size = len(buckets) << _BITS
     counts = np.zeros((2, size), np.float32)
@@ -202,7 +203,8 @@ def fit(texts: pa.Array, y: np.ndarray, weight: np.ndarray) -> ToxicityModel:
             counts[k] += np.bincount(seen[label == k] % size, minlength=size)
     share = float(np.clip(y.mean(), 0.01, 0.99))
     label = y[row].astype(np.float32)
-    inputs = _inputs([_log_odds(counts[1][b] - label, counts[0][b] - (1 - label), share) for b in buckets])  # without their own document
+    inputs = _inputs(_log_odds(counts[1][b] - label, counts[0][b] - (1 - label), share) for b in buckets)  # without their own document
+    del buckets, row, label
     windows, ends = _windows(bounds)
     full = np.flatnonzero(np.diff(ends))
     strength = np.append(inputs[:-1, :-1].sum(1), -1e9)[windows].max(1)
@@ -216,7 +218,7 @@ def fit(texts: pa.Array, y: np.ndarray, weight: np.ndarray) -> ToxicityModel:
     return ToxicityModel(_log_odds(counts[1], counts[0], share), weights, _calibrated(x, y, weight))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> ToxicityModel:
     """Learn from the whole texts of at most `sample` documents labelled toxic or not, in equal shares.
 
     `docs` has doc_id and text, `labels` has doc_id and toxic. Rows with a null are left out; of an
@@ -226,10 +228,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 5000)
     shares = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     chosen = F.broadcast(spread_sample(known, "toxic", sample))  # at most `sample` rows
     rows = docs.select("doc_id", "text").dropna().join(chosen, "doc_id").select("text", "toxic")
-    found = rows.orderBy(F.xxhash64("text")).limit(2 * sample).toArrow()
-    y = found["toxic"].to_numpy().astype(np.float64)
-    weight = np.array([shares[v] / max((y == v).sum(), 1) for v in (0, 1) if v in shares]) if len(shares) > 1 else np.ones(2)
-    return fit(pa.chunked_array(found["text"]).combine_chunks(), y, weight[y.astype(int)] * len(y) / max(sum(shares.values()), 1))
+
+    def start(found: pa.Table) -> ToxicityModel:
+        y = found["toxic"].to_numpy().astype(np.float64)
+        return fit(found["text"].chunk(0), y, weights_of(y, shares))
+
+    nothing = ToxicityModel(np.zeros((len(PREFIXES) + 1) << _BITS, np.float32), new_weights(), np.zeros(3))
+    return learned(rows.orderBy(F.xxhash64("text")).limit(2 * sample), start) or nothing
 
 
 def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
@@ -237,7 +242,7 @@ def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     out = np.empty(len(column))
     for first, last, data, offsets in text_runs(column, 1 << 17):
         buckets, bounds = _buckets(data, offsets)
-        inputs = _inputs([model.odds[b] for b in buckets])
+        inputs = _inputs(model.odds[b] for b in buckets)
         windows, ends = _windows(bounds)
         logits = np.concatenate([forward(model.weights, inputs, part)
                                  for part in np.array_split(windows, len(windows) // 2048 + 1)])
