@@ -196,12 +196,8 @@ def select(filled: DataFrame, learners=DEFAULT_LEARNERS) -> Selection:
     ensure_checkpoint_dir(filled.sparkSession)
     filled = filled.checkpoint(eager=True)
     samples, stats = prepare(filled)
-    # Samples are few but each carries 264 inputs. About 2,000 per partition
-    # keeps every fit parallel without flooding a large cluster with tiny
-    # tasks; the sample count is bounded by the (checkpointed) series rows.
-    spark = filled.sparkSession
-    partitions = max(1, min(spark.sparkContext.defaultParallelism,
-                            -(-filled.count() // SAMPLES_PER_PARTITION)))
+    # Each sample carries 264 inputs; about 2,000 per partition keep every task's share of them small.
+    partitions = max(1, -(-filled.count() // SAMPLES_PER_PARTITION))
     samples = (samples.select("features", *label_cols(), "split")
                .repartition(partitions).persist())
     try:

@@ -24,9 +24,11 @@ def parse_utc(text="fetch_timestamp") -> Column:
 
     Appending ``Z`` pins the zone to UTC whatever the session zone is, and
     the ``try_`` form gives NULL for text that is not a timestamp (plain
-    ``to_timestamp`` raises under ANSI mode).
+    ``to_timestamp`` raises under ANSI mode). A time without its date, or a
+    date without a time, is no instant and gives NULL too.
     """
-    return F.try_to_timestamp(F.concat(_col(text), F.lit("Z")))
+    full = _col(text).rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$")
+    return F.when(full, F.try_to_timestamp(F.concat(_col(text), F.lit("Z"))))
 
 
 def measurement(code: str, iaqi="iaqi") -> Column:

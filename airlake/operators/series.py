@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.functions import hour_start
+from airlake.session import stored
 
 
 class NoEligibleCityError(RuntimeError):
@@ -153,11 +154,10 @@ def eligible_keys(df: DataFrame, min_rows: int, key: str = "city_name") -> DataF
 def keep_eligible(df: DataFrame, min_rows: int = 24, key: str = "city_name") -> DataFrame:
     """Rows of keys with at least ``min_rows`` rows; fails when no key qualifies.
 
-    The check runs one small aggregate job; the rows are then kept with a
-    semi join on the grouped counts (broadcast by adaptive execution when
-    its measured size is small, a shuffle join otherwise).
+    The qualifying keys are written to the shared folder first, so a short
+    list is broadcast and the rows aren't shuffled.
     """
-    keys = eligible_keys(df, min_rows, key)
+    keys = stored(eligible_keys(df, min_rows, key), "eligible")
     if not keys.take(1):
         raise NoEligibleCityError(f"no {key} has at least {min_rows} rows")
     return df.join(keys, key, "left_semi")

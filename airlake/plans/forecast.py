@@ -141,15 +141,16 @@ def forecast_run(spark: SparkSession, data_dir: str, as_of=None, model_dir: str
                  predictions_path: str | None = None) -> DataFrame:
     """Forecast the next six hourly AQI values of every eligible city and append them.
 
-    Uses the model stored at ``model_dir``; without one, a model is trained
-    from the archive first and stored. A city needs 24 hours of series to
+    Uses the model stored at ``model_dir`` (any path or URI that Spark reads)
+    and fails if there is none; if no path is given, a model is trained from
+    the archive first and stored. A city needs 24 hours of series to
     be scored. The rows are appended to the predictions table at
     ``predictions_path`` (by default a copy of the stored table in a new
     folder) with new ids and ``created_at``; nothing is written when no
     city qualifies. ``as_of`` defaults to the run's clock.
     """
-    if model_dir is None or not os.path.exists(model_dir):
-        model_dir = _model_dir(spark, model_dir)
+    if model_dir is None:
+        model_dir = _model_dir(spark, None)
         forecaster_training(spark, data_dir, model_dir)
     fitted = model.Forecaster.load(model_dir)
     as_of = as_of or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None, microsecond=0)

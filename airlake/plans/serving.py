@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlake.functions import parse_utc
 from airlake.operators import flatten
 from airlake.operators import reports
-from airlake.sources import read_archive, table_path
+from airlake.sources import read_archive, read_table, table_path
 
 DEFAULT_CITIES = ("Norrhaven", "Sølvik")
 DEFAULT_RANGE = ("2026-04-01 00:00:00", "2026-04-07 23:59:59.999999")
@@ -255,7 +255,13 @@ GROUP BY city_name, hour(ts)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City, time and the eleven forecast features of every archive row, as DOUBLE."""
+    """City, time and the eleven forecast features of every archive row, as DOUBLE.
+
+    Fails if the stored archive lacks a column that the features come from.
+    """
+    missing = {"aqi", "iaqi"} - set(read_table(spark, data_dir, "reading_archive").columns)
+    if missing:
+        raise ValueError(f"the archive has no column {', '.join(sorted(missing))}")
     rows = flatten.feature_rows(archive(spark, data_dir))
     return flatten.select_features(rows, keep=("city_name", "timestamp"))
 

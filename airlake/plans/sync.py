@@ -16,6 +16,13 @@ from airlake.sinks import replace_documents, replace_serving
 from airlake.sources import read_archive, read_csv, table_path
 
 
+def _write_report(by_city: DataFrame, folder: str, count: str = "records") -> None:
+    """Write the rows per city, and from them the total, below a folder."""
+    by_city.write.mode("overwrite").parquet(os.path.join(folder, "report_by_city"))
+    written = by_city.sparkSession.read.schema(by_city.schema).parquet(os.path.join(folder, "report_by_city"))
+    written.agg(F.sum(count).alias("total")).write.mode("overwrite").parquet(os.path.join(folder, "report_total"))
+
+
 def serving_sync(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "air_quality_data",
                  properties: dict | None = None, out_dir: str | None = None,
                  csv_path: str | None = None) -> DataFrame:
@@ -35,8 +42,7 @@ def serving_sync(spark: SparkSession, data_dir: str, url: str | None = None, tab
         replace_serving(served, url, table, properties)
     if csv_path:
         write_csv(served, csv_path)
-    report = reports.count_by_city(served)
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "report_by_city"))
+    _write_report(reports.count_by_city(served), out_dir)
     return served
 
 
@@ -58,18 +64,15 @@ def document_sync(spark: SparkSession, data_dir: str, target: str | None = None,
 
     Documents go to MongoDB when ``mongo_uri`` is given, else to JSON-lines
     files at ``target``; NULL fields are written explicitly. The report
-    (total and per-city counts, by count descending) is computed from what
-    was written. Returns the collection as read back.
+    (total and per-city counts, by count descending) goes to ``target`` with
+    ``_report`` added; it is computed from the files written, or from the
+    documents sent to MongoDB. Returns the collection as read back.
     """
     docs = flatten.flatten_documents(archive(spark, data_dir))
     target = target or os.path.join(run_dir(spark, "documents"), "measurements")
     replace_documents(docs, target, mongo_uri=mongo_uri, database=database, collection=collection)
-    if mongo_uri:
-        return docs
-    doc_schema = docs.schema
-    written = spark.read.schema(doc_schema).json(target)
-    report = reports.count_by_city(written, "count").orderBy(F.col("count").desc())
-    report.write.mode("overwrite").parquet(target + "_report")
+    written = docs if mongo_uri else spark.read.schema(docs.schema).json(target)
+    _write_report(reports.count_by_city(written, "count").orderBy(F.col("count").desc()), target + "_report", "count")
     return written
 
 

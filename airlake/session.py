@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all event times, adaptive execution for
 # runtime re-planning (partition coalescing, skew splitting, broadcast
@@ -66,6 +66,17 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a small result to the shared folder and read it back.
+
+    The files tell Spark the real size, so a join with a short list is broadcast and leaves the large
+    side where it is, while a long list still gets a shuffle join.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     folder = shared_dir(spark)

@@ -44,29 +44,17 @@ def read_archive(spark: SparkSession, path: str, with_day: bool = False) -> Data
     return df.select(*schemas.MESSAGE_FIELDS, *(["fetch_day"] if with_day else []))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame that arrives in fewer partitions than the cluster has cores.
-
-    A small captured file is one split, so per-record work on it (JSON
-    decoding) would run as a single task. Large inputs already have at
-    least as many splits as cores and pass through without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def read_feed(spark: SparkSession, path: str, topics=None, for_decoding: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, topics=None, partitions: int | None = None) -> DataFrame:
     """Captured topic records (topic, partition, offset, broker time, key, value).
 
-    The topic filter is pushed to the scan. With ``for_decoding`` the
-    records are spread over the cluster's cores first, for jobs that decode
-    every record's JSON; jobs that only group or join the raw bytes read the
-    splits as they are.
+    The topic filter is pushed to the scan. Splits are read as they are;
+    ``partitions`` shuffles the records into that many first, for a capture
+    that is one small file whose records are costly to decode.
     """
     df = spark.read.parquet(path)
     if topics:
         df = df.where(df.topic.isin(list(topics)))
-    return spread(df) if for_decoding else df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +32,6 @@ from pyspark.sql import types as T
 from airlake.functions import hour_start
 from airlake.operators.feed import arrival_watermarks
 from airlake.streaming.changelog import write_batch
-from airlake.sources.tables import spread
 from airlake.streaming.jobs import _trigger, speed_rows
 
 MEAN_COLUMNS = {"aqi": "avg_aqi", "pm25": "avg_pm25", "pm10": "avg_pm10",
@@ -83,24 +81,20 @@ def _finish(partials: DataFrame) -> DataFrame:
         F.col("rows").alias("record_count"))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def process_batch(batch: DataFrame, batch_id: int, work_dir: str, delay_minutes: int = 10) -> None:
-    """One micro-batch of the exact-lateness hourly aggregate (see the module notes)."""
+    """One micro-batch of the exact-lateness hourly aggregate (see the module notes).
+
+    Every batch but the first needs the state that the one before it stored, and fails without it.
+    """
     spark = batch.sparkSession
 
     def folder(name: str, n: int) -> str:
         return os.path.join(work_dir, name, f"batch_id={int(n)}")
 
-    prev_mark = _read_or_empty(spark, folder("marks", batch_id - 1), MARK_SCHEMA).first() \
+    prev_mark = spark.read.schema(MARK_SCHEMA).parquet(folder("marks", batch_id - 1)).first() \
         if batch_id > 0 else None
     high = prev_mark["high_micros"] if prev_mark else None
-    open_hours = _read_or_empty(spark, folder("state", batch_id - 1), PARTIAL_SCHEMA) \
+    open_hours = spark.read.schema(PARTIAL_SCHEMA).parquet(folder("state", batch_id - 1)) \
         if batch_id > 0 else spark.createDataFrame([], PARTIAL_SCHEMA)
 
     rows = batch.where(F.col("city_name").isNotNull() & F.col("timestamp").isNotNull())
@@ -142,7 +136,7 @@ def hourly_metrics_exact(raw: DataFrame, work_dir: str, checkpoint: str, trigger
     ``state`` and ``marks``.
     """
     def run(raw_batch: DataFrame, batch_id: int) -> None:
-        process_batch(speed_rows(spread(raw_batch)), batch_id, work_dir, delay_minutes)
+        process_batch(speed_rows(raw_batch), batch_id, work_dir, delay_minutes)
 
     writer = (raw.writeStream.foreachBatch(run).outputMode("append")
               .option("checkpointLocation", checkpoint))
