@@ -34,7 +34,7 @@ _CLASSES = 8
 #: Characters that count as white space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _LONG_PIECE = 48
-_MOST_CACHED = 400_000
+_MOST_CACHED = 200_000
 
 
 @cache
@@ -241,8 +241,8 @@ class ByteBpe:
 
     def decode(self, column: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for; a null list gives null."""
-        ids, cuts = column.values.to_numpy().tolist(), column.offsets.to_numpy().tolist()
-        texts = [b"".join(map(self.pieces.__getitem__, ids[a:b])) for a, b in zip(cuts, cuts[1:], strict=False)]
+        ids, cuts = column.values.to_numpy(), column.offsets.to_numpy().tolist()
+        texts = [b"".join(map(self.pieces.__getitem__, ids[a:b].tolist())) for a, b in zip(cuts, cuts[1:], strict=False)]
         return pa.array(texts, pa.binary(), mask=column.is_null().to_numpy(zero_copy_only=False))
 
 
