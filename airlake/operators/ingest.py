@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 from airlake import schemas
 from airlake.functions import utc_iso_text
 
+# A station list with its elements as JSON text, each typed on its own afterwards.
+LIST_BODY = T.StructType([
+    T.StructField("status", T.StringType()),
+    T.StructField("data", T.ArrayType(T.StringType())),
+])
 LIST_ELEMENT = T.StructType([
     T.StructField("uid", T.LongType()),
     T.StructField("lat", T.DoubleType()),
@@ -47,43 +52,42 @@ def is_object(v: Column) -> Column:
     return vpath(v, "$", "map<string,variant>").isNotNull()
 
 
-def status_ok(v: Column, http_status="http_status") -> Column:
-    """HTTP 200 and a JSON body whose ``status`` is ``"ok"`` (NULL status counts as not ok)."""
-    return F.coalesce((F.col(http_status) == 200) & (vpath(v, "$.status", "string") == "ok"),
-                      F.lit(False))
+def with_list(lists: DataFrame) -> DataFrame:
+    """Add ``_list``, the parsed station list, and ``_ok``: HTTP 200 and a JSON ``status`` of ``"ok"``."""
+    parsed = lists.withColumn("_list", F.from_json("body", LIST_BODY))
+    return parsed.withColumn("_ok", F.coalesce((F.col("http_status") == 200) & (F.col("_list.status") == "ok"),
+                                               F.lit(False)))
 
 
 def unwrap_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split station-list responses into ``(ok, rejected)``.
 
-    Ok rows gain ``_v`` (the parsed body); rejected rows carry ``error``:
+    Ok rows gain ``_list`` (the parsed body); rejected rows carry ``error``:
     the body's ``data`` as text when the body is JSON with a status other
     than ``"ok"``, else NULL.
     """
-    parsed = lists.withColumn("_v", body_variant())
-    ok = parsed.where(status_ok(F.col("_v")))
+    parsed = with_list(lists)
     # get_json_object gives a string value as is and anything else as its
     # JSON text in the original key order.
     error_text = F.get_json_object(F.col("body"), "$.data")
-    json_not_ok = F.col("_v").isNotNull() & F.coalesce(
-        vpath(F.col("_v"), "$.status", "string") != "ok", F.lit(True))
-    rejected = parsed.where(~status_ok(F.col("_v"))).withColumn(
-        "error", F.when(json_not_ok, error_text))
-    return ok, rejected.drop("_v")
+    json_not_ok = F.get_json_object("body", "$").isNotNull() & F.coalesce(F.col("_list.status") != "ok", F.lit(True))
+    rejected = parsed.where(~F.col("_ok")).withColumn("error", F.when(json_not_ok, error_text))
+    return parsed.where("_ok").drop("_ok"), rejected.drop("_list", "_ok")
 
 
 def list_stations(ok_lists: DataFrame) -> DataFrame:
     """One row per element of each ok list's ``data`` array with an integer ``uid``.
 
-    The array is exploded as VARIANT elements and each element is typed on
-    its own with ``from_json``, which leaves a field NULL when its JSON type
-    does not fit: a quoted or fractional ``uid`` is not an integer, so that
-    element is left out, and a malformed element never hides its neighbours.
-    ``data`` must be a JSON array.
+    The array is exploded as the elements' JSON text and each element is
+    typed on its own with ``from_json``, which leaves a field NULL when its
+    JSON type does not fit: a quoted or fractional ``uid`` (also ``5.0``) is
+    not an integer, so that element is left out, and an odd element never
+    hides its neighbours. Of a key repeated within an element the last
+    value counts. ``data`` must be a JSON array.
     """
     exploded = ok_lists.select("request_id", "cycle_started", "city_name", "requested_at",
-                               F.explode(vpath(F.col("_v"), "$.data", "array<variant>")).alias("_e"))
-    typed = exploded.withColumn("e", F.from_json(F.to_json(F.col("_e")), LIST_ELEMENT))
+                               F.explode("_list.data").alias("_e"))
+    typed = exploded.withColumn("e", F.from_json("_e", LIST_ELEMENT))
     return typed.where(F.col("e.uid").isNotNull()).select(
         "request_id", "cycle_started", "city_name", "requested_at",
         F.col("e.uid").alias("uid"), F.col("e.lat").alias("lat"), F.col("e.lon").alias("lon"),
@@ -158,7 +162,7 @@ def replay_cycles(lists: DataFrame, details: DataFrame,
     parsed lists and the latest details are then persisted (and appended to
     it, for the caller to unpersist), so the bodies are parsed once.
     """
-    parsed = lists.withColumn("_v", body_variant()).withColumn("_ok", status_ok(F.col("_v")))
+    parsed = with_list(lists)
     if keep is not None:
         parsed = parsed.persist()
         keep.append(parsed)

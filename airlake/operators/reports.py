@@ -293,19 +293,5 @@ def unhealthy_hours(hourly: DataFrame, threshold: float = 100.0) -> DataFrame:
 
 
 def preview(df: DataFrame, k: int = 5) -> DataFrame:
-    """Up to ``k`` distinct rows of ``df``, in no defined order, for a quick look.
-
-    Reads a growing head of the table (``limit`` stops the scan early) and
-    removes repeats within it, until it holds ``k`` distinct rows or the
-    table is exhausted; the whole table is never shuffled. The ``k`` rows
-    are fixed in a small local frame, so the answer does not change when
-    it is read again.
-    """
-    spark = df.sparkSession
-    n = max(k, 1)
-    while True:
-        head = df.limit(n)
-        rows = head.dropDuplicates().limit(k).collect()
-        if len(rows) >= k or head.count() < n:
-            return spark.createDataFrame(rows, df.schema)
-        n *= 4
+    """Any ``k`` rows of ``df``, in no defined order, for a quick look; the scan stops early."""
+    return df.limit(k)

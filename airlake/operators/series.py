@@ -32,25 +32,22 @@ def resample_hourly(rows: DataFrame, features=schemas.FEATURES) -> DataFrame:
 
     Each feature is the mean of its non-NULL values in the hour (NaN is
     treated as missing); empty hours are present with NULL features and
-    ``readings`` 0. The readings are scanned once: the hourly aggregate is
-    computed, and the hours missing between two consecutive hours of a city
-    are generated from that small aggregate with ``lead`` and ``sequence``.
+    ``readings`` 0. The readings are scanned once: each row of the hourly
+    aggregate is repeated for the empty hours up to the city's next one.
     """
     valid = valid_readings(rows).withColumn("hour", hour_start("timestamp"))
     hourly = valid.groupBy("city_name", "hour").agg(
         *[F.avg(F.nanvl(F.col(f), F.lit(None).cast("double"))).alias(f) for f in features],
         F.count(F.lit(1)).alias("readings"))
     step = F.expr("INTERVAL 1 HOUR")
-    nxt = F.lead("hour").over(Window.partitionBy("city_name").orderBy("hour"))
-    gaps = (hourly.select("city_name", "hour", nxt.alias("_next"))
-            .where(F.col("_next") > F.col("hour") + step)
-            .select("city_name", F.explode(F.sequence(F.col("hour") + step,
-                                                      F.col("_next") - step, step)).alias("hour"))
-            .select("city_name", "hour",
-                    *[F.lit(None).cast("double").alias(f) for f in features],
-                    F.lit(0).cast("long").alias("readings")))
-    return hourly.unionByName(gaps).select(
-        "city_name", "hour", *features, F.col("readings").cast("long").alias("readings"))
+    following = F.lead("hour").over(Window.partitionBy("city_name").orderBy("hour"))
+    last_empty = F.coalesce(following - step, F.col("hour"))
+    spread = hourly.withColumn("_last", last_empty).select(
+        "*", F.posexplode(F.sequence("hour", "_last", step)).alias("_after", "_hour"))
+    measured = F.col("_after") == 0
+    return spread.select("city_name", F.col("_hour").alias("hour"),
+                         *[F.when(measured, F.col(f)).alias(f) for f in features],
+                         F.when(measured, F.col("readings")).otherwise(0).alias("readings"))
 
 
 def fill_gaps(series: DataFrame, features=schemas.FEATURES, key: str = "city_name",

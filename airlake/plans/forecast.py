@@ -13,7 +13,7 @@ from airlake.forecast import model, scaling
 from airlake.functions import hour_start, parse_utc
 from airlake.plans import series as series_plans
 from airlake.plans.serving import archive
-from airlake.session import run_dir
+from airlake.session import run_dir, stored
 from airlake.sinks import append_predictions
 from airlake.sources import read_table
 
@@ -27,14 +27,14 @@ def fit_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled hourly features min-max scaled; a constant feature becomes 0."""
-    filled = series_plans.filled_series(spark, data_dir)
+    filled = stored(series_plans.filled_series(spark, data_dir), "series")
     stats = scaling.MinMaxStats.fit(filled)
     return scaling.scale(filled, stats).select("city_name", "hour", *schemas.FEATURES)
 
 
 def unscale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled AQI and its inverse, which gives back the filled hourly AQI."""
-    filled = series_plans.filled_series(spark, data_dir)
+    filled = stored(series_plans.filled_series(spark, data_dir), "series")
     stats = scaling.MinMaxStats.fit(filled)
     scaled = filled.select("city_name", "hour",
                            stats.scale_col(schemas.TARGET).alias("scaled_aqi"))

@@ -13,7 +13,7 @@ from airlake.plans.serving import archive
 from airlake.session import run_dir
 from airlake.sinks import export_csv as write_csv
 from airlake.sinks import replace_documents, replace_serving
-from airlake.sources import read_archive, read_csv, table_path
+from airlake.sources import by_city, read_csv, table_path
 
 
 def _write_report(by_city: DataFrame, folder: str, count: str = "records") -> None:
@@ -97,12 +97,16 @@ def export_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> D
 def archive_inventory(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Number of archive files and bytes per city partition.
 
-    Uses the scan's hidden ``_metadata`` columns, so only file metadata is
-    aggregated: one row per file first, then per city. For a single-file
-    archive every city shares that file.
+    An archive with a folder per city is only listed, never read. Without
+    such folders a city's files are those that hold its readings, so cities
+    may share files.
     """
     path = path or table_path(data_dir, "reading_archive")
-    files = read_archive(spark, path).select(
+    if by_city(spark, path):
+        listing = "path string, modificationTime timestamp, length long, content binary, city_name string"
+        listed = spark.read.format("binaryFile").schema(listing).option("pathGlobFilter", "*.parquet").load(path)
+        return listed.groupBy("city_name").agg(F.count("path").alias("files"), F.sum("length").alias("bytes"))
+    files = spark.read.schema(schemas.ARCHIVE_SCHEMA).parquet(path).select(
         "city_name", F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"))
     per_file = files.groupBy("city_name", "file_path").agg(F.max("file_size").alias("file_size"))

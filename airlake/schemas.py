@@ -65,6 +65,8 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("forecast", T.MapType(T.StringType(), T.StringType())),
 ])
 ARCHIVE_SCHEMA = MESSAGE_SCHEMA
+# The city name inside the files of a city-partitioned archive.
+EXACT_CITY = "exact_city_name"
 MESSAGE_FIELDS = tuple(f.name for f in MESSAGE_SCHEMA.fields)
 
 # Narrow message: only what the speed layer reads. Parsing fewer fields keeps

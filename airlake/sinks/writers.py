@@ -70,8 +70,6 @@ def replace_documents(df: DataFrame, target: str, *, mongo_uri: str | None = Non
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
 
 
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header; timestamps to the microsecond with their UTC offset.
 
@@ -91,6 +89,22 @@ def export_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+def _complete(predictions: DataFrame) -> DataFrame:
+    """The columns of a forecast; refuses rows with a NULL value."""
+    rows = predictions.select("aqi", "city", "timestamp")
+    if rows.where(F.col("aqi").isNull() | F.col("city").isNull() | F.col("timestamp").isNull()).take(1):
+        raise ValueError("a prediction has a NULL aqi, city or timestamp")
+    return rows
+
+
+def append_predictions_jdbc(predictions: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append forecast rows ``(city, timestamp, aqi)`` to a database's predictions table.
+
+    The table gives each row its ``id`` and ``created_at`` by default values.
+    """
+    _complete(predictions).write.mode("append").jdbc(url, table, properties=dict(properties or {}))
+
+
 def append_predictions(predictions: DataFrame, path: str, existing: DataFrame | None = None) -> DataFrame | None:
     """Append forecast rows ``(city, timestamp, aqi)`` to the predictions table at ``path``.
 
@@ -104,9 +118,7 @@ def append_predictions(predictions: DataFrame, path: str, existing: DataFrame |
     spark = predictions.sparkSession
     if existing is not None:
         existing.select(*schemas.PREDICTION_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
-    rows = predictions.select("aqi", "city", "timestamp")
-    if rows.where(F.col("aqi").isNull() | F.col("city").isNull() | F.col("timestamp").isNull()).take(1):
-        raise ValueError("a prediction has a NULL aqi, city or timestamp")
+    rows = _complete(predictions)
     if not rows.take(1):
         return None
     # Two scalars, read once, so the new rows are fixed before the append.

@@ -1,6 +1,7 @@
 """Readers for the stored tables, the topic feed and export formats."""
 
 from airlake.sources.tables import (
+    by_city,
     read_archive,
     read_csv,
     read_feed,
@@ -11,5 +12,5 @@ from airlake.sources.tables import (
 )
 from airlake.sources.topics import read_topic
 
-__all__ = ["read_archive", "read_csv", "read_feed", "read_jdbc", "read_keyed", "read_table",
+__all__ = ["by_city", "read_archive", "read_csv", "read_feed", "read_jdbc", "read_keyed", "read_table",
            "read_topic", "table_path"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlake import schemas
@@ -27,20 +28,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def by_city(spark: SparkSession, path: str) -> bool:
+    """Whether an archive has a folder per city: a partition column is there even if the schema omits it."""
+    return "city_name" in spark.read.schema("aqi int").parquet(path).columns
+
+
 def read_archive(spark: SparkSession, path: str, with_day: bool = False) -> DataFrame:
     """Scan the nested reading archive.
 
     Works on a single Parquet file and on the city-partitioned folder the
     archive stream writes; there ``city_name`` comes back from the folder
-    names (the NULL city from its default partition). The declared schema
+    names. The default partition holds the NULL city and the empty name,
+    which are told apart by the name stored in its files. The declared schema
     keeps column types stable and stops partition-value type inference from
     turning a numeric-looking city name into a number. ``with_day`` also
     returns the ``fetch_day`` partition column of an archive written by day.
     """
-    schema = schemas.ARCHIVE_SCHEMA
+    schema = T.StructType([T.StructField(schemas.EXACT_CITY, T.StringType()), *schemas.ARCHIVE_SCHEMA.fields])
     if with_day:
         schema = T.StructType(schema.fields + [T.StructField("fetch_day", T.DateType())])
     df = spark.read.schema(schema).parquet(path)
+    if by_city(spark, path):
+        # Two filtered reads, so that a filter on the city still prunes folders.
+        unnamed = df.where(df.city_name.isNull()).withColumn("city_name", F.col(schemas.EXACT_CITY))
+        df = df.where(df.city_name.isNotNull()).unionByName(unnamed)
     return df.select(*schemas.MESSAGE_FIELDS, *(["fetch_day"] if with_day else []))
 
 

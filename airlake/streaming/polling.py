@@ -106,13 +106,16 @@ def fetch_details(stations: DataFrame, transport: Transport, api_base: str, toke
 
 def poll_cycle(spark: SparkSession, regions: DataFrame, transport: Transport, api_base: str, token: str,
                cycle_started: _dt.datetime | None = None, topics_path: str | None = None,
-               bootstrap_servers: str | None = None, **detail_options) -> DataFrame:
+               bootstrap_servers: str | None = None, rejects_path: str | None = None,
+               **detail_options) -> DataFrame:
     """Run one polling cycle and publish its messages to both topics; return the messages.
 
     All messages of the cycle share one ``fetch_timestamp``, the cycle's
     start. The responses are checkpointed to the shared folder as soon as
     they arrive, so each URL is requested once even though several steps
-    read them, and a lost executor cannot make the cycle ask again.
+    read them, and a lost executor cannot make the cycle ask again. Below
+    ``rejects_path`` the cycle adds the stations without a message, with the
+    reason, to ``stations`` and the lists it abandoned to ``lists``.
     """
     ensure_checkpoint_dir(spark)
     cycle_started = cycle_started or _now()
@@ -127,7 +130,10 @@ def poll_cycle(spark: SparkSession, regions: DataFrame, transport: Transport, ap
                .withColumn("cycle_started", F.try_to_timestamp(F.concat(stamp, F.lit("Z"))))
                .withColumn("request_id", F.monotonically_increasing_id())
                .checkpoint(eager=True))
-    messages, _, _ = ingest.replay_cycles(lists, details)
+    messages, rejected, abandoned = ingest.replay_cycles(lists, details)
+    if rejects_path:
+        rejected.write.mode("append").parquet(f"{rejects_path}/stations")
+        abandoned.write.mode("append").parquet(f"{rejects_path}/lists")
     if topics_path or bootstrap_servers:
         publish(messages.select("message"), schemas.TOPICS, path=topics_path,
                 bootstrap_servers=bootstrap_servers)
@@ -136,7 +142,7 @@ def poll_cycle(spark: SparkSession, regions: DataFrame, transport: Transport, ap
 
 def poll_stream(spark: SparkSession, regions: DataFrame, transport: Transport, api_base: str, token: str,
                 checkpoint: str, every: str = "5 minutes", topics_path: str | None = None,
-                bootstrap_servers: str | None = None, **detail_options):
+                bootstrap_servers: str | None = None, rejects_path: str | None = None, **detail_options):
     """Poll every ``every`` as a stream: each tick of a rate source runs one cycle.
 
     The tick's ``foreachBatch`` runs :func:`poll_cycle` with the batch's
@@ -146,7 +152,7 @@ def poll_stream(spark: SparkSession, regions: DataFrame, transport: Transport, a
 
     def run(batch: DataFrame, batch_id: int) -> None:
         poll_cycle(spark, regions, transport, api_base, token, _now(), topics_path,
-                   bootstrap_servers, **detail_options).count()
+                   bootstrap_servers, rejects_path, **detail_options).count()
 
     return (ticks.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .trigger(processingTime=every).start())

@@ -80,13 +80,16 @@ def test_expand_horizon_default_base(spark):
                         == dt.timedelta(hours=r.step) for r in rows)
 
 
-def test_preview_returns_distinct_stored_rows(spark):
+def test_preview_returns_each_stored_row_at_most_once(spark):
+    from collections import Counter
+
     from airlake.operators.reports import preview
 
-    df = spark.createDataFrame([(1, "a")] * 30 + [(2, "b"), (3, "c")], "x int, y string")
-    got = preview(df, 3).collect()
-    assert sorted(tuple(r) for r in got) == [(1, "a"), (2, "b"), (3, "c")]
-    assert len(preview(df, 5).collect()) == 3
+    stored = [(1, "a")] * 2 + [(2, "b"), (3, None)]
+    df = spark.createDataFrame(stored, "x int, y string")
+    for k in (0, 3, 4, 9):
+        got = Counter(tuple(r) for r in preview(df, k).collect())
+        assert got <= Counter(stored) and got.total() == min(k, 4)
     store = spark.read.parquet(os.path.join(ODD, "reading_store.parquet")) if os.path.isdir(ODD) else None
     if store is not None:
         rows = [tuple(r) for r in speed.preview(spark, ODD).collect()]

@@ -74,15 +74,18 @@ def test_list_elements_are_typed_strictly(spark):
     # Made-up list responses: the second element's uid is quoted, the third fractional.
     body = json.dumps({"status": "ok", "data": [
         {"uid": 7, "lat": 1.5, "lon": 2, "aqi": 40, "station": {"name": "A"}},
-        {"uid": "8", "lat": 1.0, "lon": 1.0}, {"uid": 9.5}, {"uid": True}, "junk"]})
+        {"uid": "8", "lat": 1.0, "lon": 1.0}, {"uid": 9.5}, {"uid": True}, "junk", {"uid": 5.0}]})
+    exact = '{"status": "ok", "data": [{"uid": 3, "aqi": "1", "aqi": 85.0}, {"uid": 4, "aqi": "-"}]}'
     rows = [(1, dt.datetime(2026, 4, 20), "X", dt.datetime(2026, 4, 20), 200, body),
             (2, dt.datetime(2026, 4, 20), "Y", dt.datetime(2026, 4, 20), 200,
              json.dumps({"status": "ok", "data": {"uid": 5}})),
             (3, dt.datetime(2026, 4, 20), "Z", dt.datetime(2026, 4, 20), 200,
-             json.dumps({"status": "error", "data": {"zeta": 1, "alpha": "ä"}}))]
+             json.dumps({"status": "error", "data": {"zeta": 1, "alpha": "ä"}})),
+            (4, dt.datetime(2026, 4, 20), "V", dt.datetime(2026, 4, 20), 200, exact),
+            (5, dt.datetime(2026, 4, 20), "W", dt.datetime(2026, 4, 20), 200, exact[:-3])]
     lists = spark.createDataFrame(rows, "request_id long, cycle_started timestamp, city_name string, "
                                         "requested_at timestamp, http_status int, body string")
     ok, rejected = ingest_ops.unwrap_lists(lists)
     got = [(r.uid, r.lat, r.lon, r.station_name, r.list_aqi) for r in ingest_ops.list_stations(ok).collect()]
-    assert got == [(7, 1.5, 2.0, "A", "40")]
-    assert [(r.request_id, r.error) for r in rejected.collect()] == [(3, '{"zeta":1,"alpha":"ä"}')]
+    assert got == [(7, 1.5, 2.0, "A", "40"), (3, None, None, None, "85.0"), (4, None, None, None, "-")]
+    assert [(r.request_id, r.error) for r in rejected.collect()] == [(3, '{"zeta":1,"alpha":"ä"}'), (5, None)]

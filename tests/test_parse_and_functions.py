@@ -127,3 +127,16 @@ def test_select_features_names_every_missing_column(spark):
     with pytest.raises(flatten.MissingFeaturesError) as err:
         flatten.select_features(df)
     assert "ozone, no2, so2, co, pressure, wind_speed" in str(err.value)
+
+
+def test_text_fields_take_only_json_strings(spark):
+    # Made-up record whose text fields hold numbers, objects and null.
+    value = ('{"fetch_timestamp": "2026-04-20T10:00:00", "city_name": 5, "dominentpol": {"a": 1}, "aqi": 7, '
+             '"city": {"name": true, "url": "u", "geo": [1, 2.5]}, "time": "now", '
+             '"attributions": [{"name": 3, "url": "x"}, null], "forecast": {"daily": {"b": [1]}, "note": "n"}}')
+    row = parse.parse_messages(spark.createDataFrame([(bytearray(value, "utf8"),)], "value binary")).first()
+    assert (row.fetch_timestamp, row.city_name, row.dominentpol, row.aqi, row.time) == (
+        "2026-04-20T10:00:00", None, None, 7, None)
+    assert (row.city.name, row.city.url, row.city.location, row.city.geo) == (None, "u", None, [1.0, 2.5])
+    assert row.attributions[0].asDict() == {"name": None, "url": "x"} and row.attributions[1] is None
+    assert row.forecast == {"daily": '{"b":[1]}', "note": "n"}

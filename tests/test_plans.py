@@ -79,3 +79,8 @@ def test_day_partitions_prune_time_ranges(spark, tmp_path):
     plain = flatten.filter_time(flatten.serving_view(read_archive(spark, out)), start, end)
     assert sorted(map(str, pruned.drop("fetch_day").collect())) == sorted(map(str, plain.collect()))
     assert plain.count() > 0
+
+
+@pytest.mark.parametrize("job", [series.resample_hourly, series.make_sequences])
+def test_the_hourly_series_scans_the_archive_once(spark, job):
+    assert _plan(job(spark, SMALL)).count("FileScan") == 1

@@ -36,12 +36,15 @@ def test_polled_cycle_equals_replayed_capture(spark, tmp_path):
     topics = str(tmp_path / "topics")
     got = poll_cycle(spark, polled_regions, ReplayTransport(responses), API, TOKEN,
                      cycle_started=cycle.replace(tzinfo=None), topics_path=topics,
-                     pause_seconds=0.0)
+                     rejects_path=str(tmp_path / "rejects"), pause_seconds=0.0)
     polled = {(r.city_name, r.uid): json.loads(r.message) for r in got.collect()}
-    expected, _, _ = ingest.replay_cycles(one_lists, one_details)
+    expected, rejected, abandoned = ingest.replay_cycles(one_lists, one_details)
     replayed = {(r.city_name, r.uid): json.loads(r.message) for r in expected.collect()}
     assert polled == replayed and polled
     assert spark.read.parquet(topics).count() == 2 * len(polled)
+    kept = spark.read.parquet(str(tmp_path / "rejects" / "stations"))
+    assert {(r.city_name, r.uid) for r in kept.collect()} == {(r.city_name, r.uid) for r in rejected.collect()}
+    assert spark.read.parquet(str(tmp_path / "rejects" / "lists")).count() == abandoned.count()
 
 
 def test_poll_stream_publishes_cycles(spark, tmp_path):
