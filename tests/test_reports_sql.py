@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airlake.plans import feed, forecast, serving, series, speed, sync
+from airlake.plans import feed, forecast, serving, series, speed, stations, sync
 from tests.conftest import data_params, duck
 from tests.helpers import duck_rows, spark_rows
 
@@ -54,6 +54,10 @@ CASES = [
     (speed.forecast_accuracy, speed.FORECAST_ACCURACY_SQL),
     (serving.station_reporting_rate, serving.STATION_REPORTING_RATE_SQL),
     (speed.unhealthy_hours, speed.UNHEALTHY_HOURS_SQL),
+    (stations.red_band_streaks, stations.RED_BAND_STREAKS_SQL),
+    (stations.station_deviation, stations.STATION_DEVIATION_SQL),
+    (stations.measurement_age, stations.MEASUREMENT_AGE_SQL),
+    (stations.layer_reconciliation, stations.LAYER_RECONCILIATION_SQL),
 ]
 
 
@@ -64,3 +68,9 @@ def test_job_equals_reference_sql(spark, data_dir, job, sql):
     expected = duck_rows(duck(data_dir), sql, 6)
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("data_dir", data_params())
+def test_forecast_accuracy_equals_reference_sql(spark, data_dir):
+    got = spark_rows(stations.provider_forecast_accuracy(spark, data_dir), 9)
+    assert got and got == duck_rows(duck(data_dir), stations.PROVIDER_FORECAST_ACCURACY_SQL, 9)
