@@ -11,10 +11,10 @@ import argparse
 import inspect
 import sys
 
-from airlake.plans import feed, forecast, ingest, serving, series, speed, sync
+from airlake.plans import feed, forecast, ingest, serving, series, speed, stations, sync
 from airlake.session import build_session
 
-_MODULES = (serving, series, forecast, feed, ingest, speed, sync)
+_MODULES = (serving, series, forecast, feed, ingest, speed, stations, sync)
 _HELPERS = {"archive", "serving_view", "feature_readings", "hourly_series", "filled_series",
             "feed", "realtime_readings", "last_hourly_means"}
 
