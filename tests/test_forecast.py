@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airlake import schemas
@@ -70,7 +71,11 @@ def test_forecast_run_appends_six_rows_per_city(spark, tmp_path):
     existing = read_table(spark, SMALL, "aqi_predictions")
     before = existing.count()
     existing.write.parquet(predictions)
-    rows = forecast_jobs.forecast_run(spark, SMALL, as_of=as_of, model_dir=str(tmp_path / "m"),
+    stored = (tmp_path / "m").as_uri()
+    with pytest.raises(AnalysisException):
+        forecast_jobs.forecast_run(spark, SMALL, as_of=as_of, model_dir=stored, predictions_path=predictions)
+    forecast_jobs.forecaster_training(spark, SMALL, stored)
+    rows = forecast_jobs.forecast_run(spark, SMALL, as_of=as_of, model_dir=stored,
                                       predictions_path=predictions).collect()
     cities = {r.city for r in rows}
     assert len(rows) == 6 * len(cities) and cities
