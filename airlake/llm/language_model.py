@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm.samples import bucket
 from airlake.llm.text import text_runs, token_hashes, tokens
-from airlake.session import run_dir
+from airlake.session import brief_shuffles, run_dir
 
 _BLOCK = 2_000_000
 _SHARE = 3_000_000
@@ -185,9 +185,10 @@ def log_probabilities(docs: DataFrame, learn: Column, text: str = "text", doc_id
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*asked[k:k + 64], strict=True)],
                                                      ["block", "kind", "share", "hashes", "counts"])
 
-    requests = blocks.mapInArrow(ask, "block long, kind long, share long, hashes binary, counts binary")
-    (requests.groupBy("kind", "share").applyInPandas(_answers, "block long, kind long, share long, totals binary, n_words long, n_tokens long")
-     .write.parquet(f"{folder}/answers", compression="zstd"))
+    with brief_shuffles(spark):
+        requests = blocks.mapInArrow(ask, "block long, kind long, share long, hashes binary, counts binary")
+        (requests.groupBy("kind", "share").applyInPandas(_answers, "block long, kind long, share long, totals binary, n_words long, n_tokens long")
+         .write.parquet(f"{folder}/answers", compression="zstd"))
     answers = spark.read.schema("block long, kind long, share long, totals binary, n_words long, n_tokens long").parquet(f"{folder}/answers")
     n_words, n_tokens = (x or 0 for x in answers.agg(F.sum("n_words"), F.sum("n_tokens")).first())
 
@@ -196,9 +197,9 @@ def log_probabilities(docs: DataFrame, learn: Column, text: str = "text", doc_id
             return work(block.to_dict("records")[0], own) if len(block) else pd.DataFrame()
         return some.groupBy("block").cogroup(answers.select("block", "kind", "share", "totals").groupBy("block")).applyInPandas(run, columns)
 
-    part = blocks.where(F.pmod(F.xxhash64("block"), F.lit(max(1, min(16, size // 4 // _BLOCK)))) == 0)
-    cells = each(part, lambda block, own: _held_out_cells(block, own, n_tokens), "level long, pair long, word long, n long")
-    weights = mixture_weights(cells.groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).toPandas(), n_words)
+    with brief_shuffles(spark):
+        cells = each(blocks, lambda block, own: _held_out_cells(block, own, n_tokens), "level long, pair long, word long, n long")
+        weights = mixture_weights(cells.groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).toPandas(), n_words)
     scored = each(blocks, lambda block, own: _scored(block, own, n_tokens, n_words, weights),
                   "row long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("row", "doc_id")

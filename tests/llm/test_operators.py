@@ -123,6 +123,14 @@ def test_language_model_counts_and_probabilities(spark):
     assert language_model.log_probabilities(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_mixture_is_learned_from_every_document(spark, monkeypatch):
+    learned, weights = [], language_model.mixture_weights
+    monkeypatch.setattr(language_model, "mixture_weights", lambda cells, n_words: learned.append(cells["n"].sum()) or weights(cells, n_words))
+    docs = spark.range(0, 800, 1, 8).select(F.col("id").alias("doc_id"), F.repeat(F.lit(_text(1) + " "), 100).alias("text"))
+    assert language_model.log_probabilities(docs, F.col("doc_id") >= 0).first().train_tokens == 800 * 6001
+    assert learned == [800 * 6001]
+
+
 def test_mixture_is_a_distribution():
     cells = language_model.pd.DataFrame({"level": [3, 3, 0], "pair": [2, 999, 999], "word": [9, 12, 999], "n": [50, 30, 5]})
     weights = language_model.mixture_weights(cells, 100)
