@@ -2,12 +2,15 @@
 
 A seed is a fixed mask over consecutive words: its hash covers some positions and ignores the
 others, so a passage with replaced words still gives equal hashes. Hashes that documents share with
-test items are joined, and around each hit the words are compared one by one.
+test items are joined, and around each hit the words are compared one by one. The masks are chosen so
+that however the replaced words of a passage are placed, one of them ignores all it has to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +20,57 @@ from pyspark.sql import functions as F
 from airlake.llm.text import LETTER_RUNS, text_runs, token_hashes, tokens
 from airlake.session import ensure_checkpoint_dir
 
-#: Word positions that count; the two masks ignore different ones.
-MASKS = ("1110110111", "1101101011011")
-#: Words kept around hits, more than a passage can go on without a seed that fits.
-_MARGIN = 24
+#: The heaviest masks are taken of which so many are enough: heavy ones have fewer chance hits, light ones are fewer.
+_MOST_MASKS = 8
+_MOST_PATTERNS = 1000
+
+
+def _patterns(least: int, share: float) -> list[int]:
+    """Equal words, as bits, of the shortest passages with each number of replaced words.
+
+    Lengths under twice `least` are enough: of a longer passage's halves, one has the share of equal words.
+    """
+    out, most = [], -1
+    for n in range(least, 2 * least):
+        replaced = int((1 - share) * n + 1e-9)
+        if replaced > most:
+            out += [(1 << n) - 1 - sum(1 << i for i in at) for at in combinations(range(n), replaced)]
+            most = replaced
+        if len(out) > _MOST_PATTERNS:
+            break
+    return out
+
+
+def masks(least: int, share: float) -> list[str]:
+    """Masks (1 for word positions that count) of which at least one fits in every passage.
+
+    A passage has `least` words or more, of which `share` are equal.
+    """
+    if least < 1 or not 0 < share <= 1:
+        raise ValueError("a passage needs at least one word, and a share of equal words above 0 and up to 1")
+    # Halving goes on below `least`: passages of few words have few patterns, and every longer one holds one of them.
+    short = next(n for n in range(min(least, 20), 0, -1) if n == 1 or len(_patterns(n, share)) <= _MOST_PATTERNS)
+    patterns = np.array(_patterns(short, share))
+    longest, fewest_equal = int(patterns.max()).bit_length(), min(p.bit_count() for p in patterns.tolist())
+    for weight in range(fewest_equal, 0, -1):
+        some = np.array([1 + sum(1 << i for i in at) for at in combinations(range(1, longest), weight - 1)])
+        fits = np.zeros((len(some), len(patterns)), bool)
+        for shift in range(longest):
+            fits |= (some[:, None] << shift & ~patterns) == 0
+        chosen, left = [], np.ones(len(patterns), bool)
+        while left.any() and len(chosen) < _MOST_MASKS:
+            best = int(fits[:, left].sum(1).argmax())
+            chosen.append(f"{some[best]:b}"[::-1])
+            left &= ~fits[best]
+        if not left.any():
+            break
+    return chosen
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The mask's hash at each position where it fits."""
     n = max(0, len(words) - len(mask) + 1)
-    out = np.full(n, len(mask), np.uint64)
+    out = np.full(n, int(mask, 2), np.uint64)
     for k in (k for k, used in enumerate(mask) if used == "1"):
         out ^= words[k:k + n]
         out *= np.uint64(0x9E3779B97F4A7C15)
@@ -40,14 +84,14 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return token_hashes(data, found), found.bounds
 
 
-def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_seeds(used: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each test item its words' hashes, and its seeds with their positions."""
     for batch in batches:
         rows = []
         for first, last, data, offsets in text_runs(batch["text"]):
             words, bounds = _words(data, offsets)
             for a, b in zip(bounds[:last - first], bounds[1:], strict=False):
-                found = [_seeds(words[a:b], mask) for mask in MASKS]
+                found = [_seeds(words[a:b], mask) for mask in used]
                 places = np.concatenate([np.arange(len(f), dtype=np.int32) for f in found])
                 rows.append((words[a:b].view(np.int64), np.concatenate(found).view(np.int64), places))
         lists = [pa.array([r[k] for r in rows], pa.list_(kind)) for k, kind in enumerate((pa.int64(), pa.int64(), pa.int32()))]
@@ -55,13 +99,14 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bitmap(seeds: DataFrame, most_bits: int) -> np.ndarray:
-    """A Bloom filter of the items' seeds with two bits each, at most 2 ** most_bits bits large.
+    """A Bloom filter of the items' seeds with four bits each, at most 2 ** most_bits bits large.
 
     Spark sets the bits; the driver only joins the finished pieces.
     """
-    bits = int(min(most_bits, max(20, np.ceil(np.log2(32 * max(seeds.count(), 1))))))
+    bits = int(min(most_bits, max(20, np.ceil(np.log2(64 * max(seeds.count(), 1))))))
     low = (1 << bits) - 1
-    own = [F.col("seed").bitwiseAND(low) + 1, F.shiftrightunsigned("seed", 32).bitwiseAND(low) + 1]
+    half = F.col("seed").bitwiseAND(2**32 - 1), F.shiftrightunsigned("seed", 32)
+    own = [(half[0] + k * half[1]).bitwiseAND(low) + 1 for k in range(4)]
     pieces = (seeds.select(F.explode(F.array(*own)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("piece"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow())
     out = np.zeros((1 << bits) // 8, np.uint8)
@@ -74,19 +119,19 @@ def _known(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Positions of the seeds that the filter lets through."""
     low = np.uint64(8 * len(bitmap) - 1)
     at = np.arange(len(seeds))
-    for shift in (0, 32):
-        bit = (seeds[at] >> np.uint64(shift)) & low
+    for k in range(4):
+        bit = ((seeds[at] & np.uint64(2**32 - 1)) + np.uint64(k) * (seeds[at] >> np.uint64(32))) & low
         at = at[(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
     return at
 
 
-def _stretches(bitmap: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The stretches of each document that hold seeds of test items, with some words around them."""
+def _stretches(bitmap: np.ndarray, used: list[str], margin: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The stretches of each document that hold seeds of test items, with `margin` words around them."""
     rows, owner = [], []
     for first, last, data, offsets in text_runs(batch["text"]):
         words, bounds = _words(data, offsets)
         hits = []
-        for mask in MASKS:
+        for mask in used:
             seeds = _seeds(words, mask)
             at = _known(bitmap, seeds)
             row = np.searchsorted(bounds, at, "right") - 1
@@ -95,11 +140,11 @@ def _stretches(bitmap: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
         at, seeds, row = (np.concatenate(x) for x in zip(*hits, strict=True))
         order = np.argsort(at, kind="stable")
         at, seeds, row = at[order], seeds[order], row[order]
-        cuts = np.flatnonzero((np.diff(at) > _MARGIN) | (np.diff(row) > 0)) + 1
+        cuts = np.flatnonzero((np.diff(at) > margin) | (np.diff(row) > 0)) + 1
         for own in np.split(np.arange(len(at)), cuts) if len(at) else []:
             r = row[own[0]]
-            start = max(bounds[r], at[own[0]] - _MARGIN)
-            end = min(bounds[r + 1], at[own[-1]] + len(MASKS[-1]) + _MARGIN)
+            start = max(bounds[r], at[own[0]] - margin)
+            end = min(bounds[r + 1], at[own[-1]] + margin)
             owner.append(first + r)
             rows.append((start - bounds[r], words[start:end].view(np.int64), seeds[own].view(np.int64),
                          (at[own] - start).astype(np.int32)))
@@ -114,13 +159,10 @@ def _longest(words: np.ndarray, item: np.ndarray, shift: int, share: float) -> t
     first, last = max(0, -shift), min(len(item), len(words) - shift)
     same = words[first + shift:last + shift] == item[first:last]
     sums = np.concatenate([[0.0], np.cumsum(same - share)])
-    low = np.minimum.accumulate(sums)
-    best = (0, 0, 0)
-    for end in np.flatnonzero(same) + 1:
-        start = int(np.searchsorted(-low, -(sums[end] + 1e-9)))
-        if end - start > best[1]:
-            best = (first + start, end - start, int(same[start:end].sum()))
-    return best
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -(sums + 1e-9))
+    end = int(np.argmax(np.arange(len(sums)) - starts))
+    start = int(starts[end])
+    return first + start, end - start, int(same[start:end].sum())
 
 
 def _overlap(least: int, share: float) -> Column:
@@ -134,7 +176,7 @@ def _overlap(least: int, share: float) -> Column:
             out.append(dict(zip(kind.names, found, strict=True)) if found[1] >= least else None)
         return pa.array(out, kind)
 
-    return F.arrow_udf(compare, "item_start int, n_words int, n_equal int")("words", "item_words", "shift")
+    return F.arrow_udf(compare, "item_start int, n_words int, n_equal int")("words", "item_words", F.least("shift", F.lit(0)))
 
 
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, least: int = 10, share: float = 0.8,
@@ -152,23 +194,26 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least: int = 10, share
     """
     ensure_checkpoint_dir(docs.sparkSession)
     wanted = items.select("item_id", "text").where(F.col("text").isNotNull())
+    used = masks(least, share)
     kind = wanted.schema["item_id"].dataType.simpleString()
-    tests = wanted.mapInArrow(_item_seeds, f"item_id {kind}, item_words array<bigint>, seeds array<bigint>, places array<int>")
+    tests = wanted.mapInArrow(partial(_item_seeds, used), f"item_id {kind}, item_words array<bigint>, seeds array<bigint>, places array<int>")
     tests = tests.groupBy("item_words").agg(F.min("item_id").alias("item_id"), F.first("seeds").alias("seeds"),
                                             F.first("places").alias("places")).checkpoint()
-    seeds = tests.select("item_id", F.inline(F.arrays_zip("seeds", "places"))).toDF("item_id", "seed", "item_place")
+    seeds = tests.select("item_id", F.size("item_words"), F.inline(F.arrays_zip("seeds", "places"))).toDF("item_id", "item_size", "seed", "item_place")
+    longest = tests.agg(F.max(F.size("item_words"))).first()[0] or 0
     shared = docs.sparkSession.sparkContext.broadcast(_bitmap(seeds, most_bits))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_stretches(shared.value, batch) for batch in batches)
+        return (_stretches(shared.value, used, longest, batch) for batch in batches)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(F.col("text").isNotNull())
     found = texts.mapInArrow(find, f"doc_id {kind}, text_hash bigint, start bigint, words array<bigint>, seeds array<bigint>, places array<int>")
     found = found.withColumn("stretch", F.monotonically_increasing_id()).checkpoint()
     hits = found.select("stretch", F.inline(F.arrays_zip("seeds", "places"))).toDF("stretch", "seed", "place")
-    pairs = hits.join(seeds, "seed").select("stretch", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
-    compared = (pairs.join(found.drop("seeds", "places"), "stretch").join(tests.select("item_id", "item_words"), "item_id")
+    pairs = hits.join(seeds, "seed").select("stretch", "item_id", "item_size", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    beside = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("item_size"))
+    compared = (pairs.join(found.drop("seeds", "places"), "stretch").withColumn("words", beside).join(tests.select("item_id", "item_words"), "item_id")
                 .select("doc_id", "text_hash", "item_id", "start", "shift", _overlap(least, share).alias("found"))
                 .where("found is not null"))
     best = F.max_by(F.struct((F.col("start") + F.col("shift") + F.col("found.item_start")).alias("doc_start"), "found.*"),

@@ -83,6 +83,28 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_every_allowed_pattern_of_replaced_words_is_found(spark):
+    items, docs = [], []
+    for i in range(240):
+        words, n = _text(2000 + i, 10 + i % 50).split(), 10 + i % 50
+        items.append((i, " ".join(words)))
+        for k in (range(4, n, 5), range(5, n, 6), np.random.default_rng(i).choice(n, n // 5, replace=False))[i % 3]:
+            words[k] = "otherword"
+        docs.append((i, f"{_text(5000 + i)} {' '.join(words)} {_text(6000 + i)}"))
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.doc_id == r.item_id and r.n_words >= 10 and r.n_equal >= 0.8 * r.n_words} == set(range(240))
+
+
+@pytest.mark.parametrize(("least", "share"), [(10, 0.8), (13, 0.9), (8, 0.6), (50, 0.8), (10, 1.0), (1, 0.5)])
+def test_a_mask_fits_in_every_passage(least, share):
+    draw, used = np.random.default_rng(4), decontamination.masks(least, share)
+    for _ in range(2000):
+        n = int(draw.integers(least, 3 * least + 1))
+        same = np.ones(n, bool)
+        same[draw.choice(n, int((1 - share) * n + 1e-9), replace=False)] = False
+        assert any(all(same[i + k] for k, u in enumerate(m) if u == "1") for m in used for i in range(n - len(m) + 1))
+
+
 def test_tokens_equal_the_public_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
