@@ -161,8 +161,11 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "tex
                          least: float = 0.05) -> DataFrame:
     """Drop documents without letters and those whose language no machine recognises.
 
-    Columns stay as they are, except that nothing is added to them.
+    Columns stay as they are, except that nothing is added to them. If the model knows no language,
+    all documents with letters are kept.
     """
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     found = language_of(docs, model, text)
     return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))
 

@@ -257,7 +257,12 @@ def toxicity_of(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Co
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
-    """Keep the documents that score below the threshold; columns stay as they are."""
+    """Keep the documents that score below the threshold; columns stay as they are.
+
+    A model that learned from no label can't tell documents apart, so all are kept.
+    """
+    if not model.scale.any():
+        return docs
     return docs.where(toxicity_of(docs, model, text) < threshold)
 
 

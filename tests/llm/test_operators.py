@@ -214,6 +214,13 @@ def test_toxicity_and_quality_are_learned(spark):
     assert toxicity.train_toxicity_model(docs, labels.limit(0)).scale.tolist() == [0, 0, 0]
 
 
+def test_without_labels_documents_are_kept(spark):
+    docs = spark.createDataFrame([(i, _text(i), None, "x") for i in range(20)] + [(20, "12 !", None, "x")], DOCS)
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(docs, toxicity.train_toxicity_model(docs, labels)).count() == 21
+    assert language.keep_known_languages(docs, language.train_language_model(docs)).count() == 20
+
+
 def test_network_gradients():
     draw, weights = np.random.default_rng(2), {k: v.astype(np.float64) for k, v in toxicity.new_weights().items()}
     inputs, windows = draw.standard_normal((40, toxicity.INPUTS)), draw.integers(0, 39, (5, toxicity.WINDOW))
