@@ -66,6 +66,8 @@ def _search(queries: pd.DataFrame, block: pd.DataFrame, rotation: np.ndarray, ra
     index, out = CodeIndex(codes(vectors / size[:, None], rotation)), []
     for i, code in enumerate(codes(wanted / own_size[:, None], rotation)):
         found = index.within(code, radius)
+        if len(found) < k:
+            found = np.arange(len(vectors))
         score = (vectors[found] @ wanted[i]) / (size[found] * own_size[i])
         if len(found) > k:
             near = score >= np.partition(score, len(score) - k)[len(score) - k]
@@ -104,7 +106,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, radius: int = 31
     Both tables have vec_id and embedding. A query's own id is no candidate, and rows that repeat an
     id and vector count once. Vectors that are null, zero, not finite or of an unusual length take no
     part. Ranks start at 1; ties go to the smaller id. Codes within `radius` of 64 bits are compared
-    by their vectors: a larger radius finds more and costs more. The rotation is learned from at most
+    by their vectors: a larger radius finds more and costs more. Where a block has too few of them, all
+    its vectors are compared, so that a query gets k results if there are as many candidates. The rotation is learned from at most
     `sample` vectors; all vectors are indexed, in blocks of about `block`, which every block of
     queries meets.
     """

@@ -177,6 +177,13 @@ def test_neighbours_have_high_recall(spark):
     assert got[got["query_id"] == 0].sort_values("rank")["vec_id"].tolist() == [2000, 2001, 2002, 2003, 2004]
 
 
+def test_small_tables_return_all_candidates(spark):
+    vectors = np.random.default_rng(8).standard_normal((6, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table).collect()
+    assert sorted((r.query_id, r.vec_id) for r in got) == [(a, b) for a in range(6) for b in range(6) if a != b]
+
+
 def test_block_decisions_reach_aliases(spark):
     link = '<link href="{}" rel="canonical">'
     pages = [(1, "http://a.org/x#top", link.format("http://b.net/es/1")), (2, "http://b.net/es/1", None), (4, "http://d.org/z", link.format("/q")),
