@@ -94,6 +94,22 @@ def list_stations(ok_lists: DataFrame) -> DataFrame:
         F.col("e.station.name").alias("station_name"), F.col("e.aqi").alias("list_aqi"))
 
 
+def cut_at_failure(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists that each cycle uses, and one row per cycle.
+
+    A cycle takes its lists in request order up to the first that is not ok or holds no array of stations.
+    The second output has ``cycle_started`` and ``failed``, a struct with that list's ``order``, ``city_name`` and ``error``
+    (the error that the API gave, else the HTTP status), or NULL.
+    """
+    lists = with_list(lists).withColumn("order", F.struct("requested_at", "request_id"))
+    usable = F.col("_ok") & F.col("_list.data").isNotNull()
+    error = F.coalesce(F.get_json_object("body", "$.data"), F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")))
+    cycles = lists.groupBy("cycle_started").agg(
+        F.min(F.when(~usable, F.struct("order", "city_name", error.alias("error")))).alias("failed"))
+    used = lists.join(cycles, "cycle_started").where(F.col("failed").isNull() | (F.col("order") < F.col("failed.order")))
+    return used, cycles
+
+
 def detail_rejection(v: Column, http_status="http_status") -> Column:
     """Why a detail response cannot become a message, or NULL when it can.
 

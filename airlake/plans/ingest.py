@@ -12,6 +12,7 @@ from airlake.operators import ingest
 from airlake.session import run_dir
 from airlake.sinks import publish
 from airlake.sources import read_table
+from airlake.streaming import polling
 
 
 def discover_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +62,15 @@ def poll_cycle_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     messages = spark.read.schema(messages.schema).parquet(os.path.join(out_dir, "messages"))
     publish(messages.select("message"), schemas.TOPICS, path=os.path.join(out_dir, "topics"))
     return messages
+
+
+def polling_recovery(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run captured poll cycles as the unattended stream would; return how each ended and the wait before the next.
+
+    A failed cycle keeps what it published, is logged and does not end the stream. With the ``work_dir`` of an earlier run
+    only cycles that it did not finish are taken.
+    """
+    work_dir = work_dir or run_dir(spark, "polling")
+    polling.replay_stream(read_table(spark, data_dir, "station_lists"), read_table(spark, data_dir, "station_details"), work_dir).awaitTermination()
+    return spark.read.schema(polling.OUTCOME_SCHEMA).parquet(os.path.join(work_dir, "cycles")).select(
+        "cycle_started", "failed", "messages", "wait_seconds")

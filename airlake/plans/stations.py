@@ -210,12 +210,7 @@ def polling_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     rejected station with its error (``rejected``) and each cycle that ended early with its error (``abandoned``).
     """
     out_dir = out_dir or run_dir(spark, "polling-report")
-    lists = ingest.with_list(read_table(spark, data_dir, "station_lists")).withColumn("order", F.struct("requested_at", "request_id"))
-    usable = F.col("_ok") & F.col("_list.data").isNotNull()
-    error = F.coalesce(F.get_json_object("body", "$.data"), F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")))
-    cycles = lists.groupBy("cycle_started").agg(
-        F.min(F.when(~usable, F.struct("order", "city_name", error.alias("error")))).alias("failed"))
-    marked = lists.join(cycles, "cycle_started").where(F.col("failed").isNull() | (F.col("order") < F.col("failed.order")))
+    marked, cycles = ingest.cut_at_failure(read_table(spark, data_dir, "station_lists"))
     cities = marked.groupBy("cycle_started").agg(F.count("order").alias("cities"))
     stations = ingest.list_stations(marked).select("cycle_started", "city_name", "uid").distinct()
     latest = (read_table(spark, data_dir, "station_details").groupBy("cycle_started", "uid")

@@ -16,14 +16,15 @@ from airlake.functions import utc_literal
 
 
 def publish(messages: DataFrame, topics=schemas.TOPICS, *, bootstrap_servers: str | None = None,
-            path: str | None = None, message_col: str = "message") -> None:
+            path: str | None = None, message_col: str = "message", mode: str = "append") -> None:
     """Send every message to each topic.
 
     With ``bootstrap_servers`` this is the Kafka sink (the producer's
     ``acks=all`` and retries are set as ``kafka.`` options); the sends to
     the two topics are separate writes and so are not atomic. With ``path``
     the records are written as Parquet partitioned by ``topic``, the
-    offline form used for replays and tests.
+    offline form used for replays and tests; ``mode="overwrite"`` replaces
+    what an interrupted attempt left there.
     """
     records = messages.select(F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"),
                               F.col(message_col).cast("string").alias("value"))
@@ -36,7 +37,7 @@ def publish(messages: DataFrame, topics=schemas.TOPICS, *, bootstrap_servers: st
         return
     if not path:
         raise ValueError("give bootstrap_servers or path")
-    records.write.mode("append").partitionBy("topic").parquet(path)
+    records.write.mode(mode).partitionBy("topic").parquet(path)
 
 
 def replace_serving(df: DataFrame, url: str, table: str, properties: dict | None = None,
