@@ -81,17 +81,22 @@ def filter_cities(df: DataFrame, cities, column: str = "city_name") -> DataFrame
 
 
 def filter_time(df: DataFrame, start, end, column: str = "timestamp",
-                day_column: str | None = None) -> DataFrame:
+                day_column: str | None = None, text_column: str | None = None) -> DataFrame:
     """Rows with ``start <= time <= end`` (both ends included); NULL time is excluded.
 
     With ``day_column`` (a date partition column such as ``fetch_day``) the
     same range is also stated on the day, which prunes whole partitions
-    before any file is opened.
+    before any file is opened. With ``text_column`` (the ISO text that the time was
+    read from) it is also stated on the text's date, which the Parquet scan can check
+    against each row group's statistics; a filter on the parsed time never gets there.
     """
     lo, hi = utc_literal(start), utc_literal(end)
     out = df.where(F.col(column).between(lo, hi))
     if day_column:
         out = out.where(F.col(day_column).between(utc_date(lo), utc_date(hi)))
+    if text_column:
+        after = F.date_add(utc_date(hi), 1).cast("string")
+        out = out.where((F.col(text_column) >= utc_date(lo).cast("string")) & (F.col(text_column) < after))
     return out
 
 

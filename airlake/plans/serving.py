@@ -25,6 +25,12 @@ def serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.serving_view(archive(spark, data_dir))
 
 
+def _in_range(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
+    """The serving view within ``[start, end]``, read only where the archive's times can lie in it."""
+    rows = flatten.serving_view(archive(spark, data_dir), keep=("fetch_timestamp",))
+    return flatten.filter_time(rows, start, end, text_column="fetch_timestamp")
+
+
 def filter_cities(spark: SparkSession, data_dir: str, cities=DEFAULT_CITIES) -> DataFrame:
     """Serving rows of a chosen set of cities (exact names), repeats kept."""
     rows = flatten.filter_cities(serving_view(spark, data_dir), cities)
@@ -41,8 +47,7 @@ FROM reading_archive WHERE city_name IN ('Norrhaven', 'Sølvik')
 def filter_time(spark: SparkSession, data_dir: str, start=DEFAULT_RANGE[0],
                 end=DEFAULT_RANGE[1]) -> DataFrame:
     """Serving rows whose reading time lies in the closed range ``[start, end]`` (UTC)."""
-    rows = flatten.filter_time(serving_view(spark, data_dir), start, end)
-    return rows.select("city_name", "idx", "station_name", "aqi", "timestamp")
+    return _in_range(spark, data_dir, start, end).select("city_name", "idx", "station_name", "aqi", "timestamp")
 
 
 FILTER_TIME_SQL = """
@@ -193,8 +198,7 @@ FROM reading_archive GROUP BY city_name
 def aqi_trend(spark: SparkSession, data_dir: str, start=TREND_RANGE[0],
               end=TREND_RANGE[1]) -> DataFrame:
     """Mean AQI per exact poll time and city within ``[start, end]``."""
-    rows = flatten.filter_time(serving_view(spark, data_dir), start, end)
-    return reports.aqi_trend(rows)
+    return reports.aqi_trend(_in_range(spark, data_dir, start, end))
 
 
 AQI_TREND_SQL = """

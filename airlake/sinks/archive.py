@@ -42,7 +42,7 @@ def compact_archive(spark: SparkSession, path: str, out_path: str, file_bytes: i
     dealt = (rows.withColumn("_row", F.monotonically_increasing_id())
              .join(stored(files, "archive-files"), F.col("city_name").eqNullSafe(F.col("_city")))
              .withColumn("_file", F.pmod("_row", "_files")))
-    exact = (dealt.repartition(max(1, -(-n // per_file)), "city_name", "_file")
+    exact = (dealt.repartition(max(1, -(-n // per_file)), "city_name", "_file").sortWithinPartitions("city_name", "fetch_timestamp")
              .withColumn(schemas.EXACT_CITY, F.col("city_name")).select(*schemas.MESSAGE_FIELDS, schemas.EXACT_CITY))
 
     def complete(staged: str) -> bool:
