@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlake.functions import hour_start, measurement, parse_utc, utc_date
+from airlake.functions import geo_at, hour_start, measurement, parse_utc, utc_date
 from airlake.operators import ingest
 from airlake.operators.series import valid_readings
 from airlake.plans.serving import archive
@@ -227,3 +227,101 @@ def polling_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     joined = cycles.join(cities, "cycle_started", "left").join(counts, "cycle_started", "left").fillna(0, ["cities", "listed", "published"])
     return joined.select("cycle_started", "cities", "listed", "published", (F.col("listed") - F.col("published")).alias("rejected"),
                          F.col("failed.city_name").alias("failed_city"))
+
+
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, when its AQI shifted most clearly against the city's other stations, and from what to what.
+
+    The shift follows the hour at which the running sum of the station's deviations, each less their mean, is
+    farthest from 0. Of hours within a millionth of the farthest the first counts. A station has at most one row per
+    hour here, so its hours fit in one task whatever the number of readings.
+    """
+    rows = _readings(spark, data_dir, "idx", "aqi").where(F.col("idx").isNotNull() & F.col("aqi").isNotNull())
+    hourly = rows.groupBy("city_name", "idx", hour_start("timestamp").alias("hour")).agg(F.avg("aqi").alias("own"))
+    same_hour = Window.partitionBy("city_name", "hour")
+    compared = (hourly.withColumn("stations", F.count("own").over(same_hour)).withColumn("total", F.sum("own").over(same_hour))
+                .where("stations > 1")
+                .withColumn("deviation", F.col("own") - (F.col("total") - F.col("own")) / (F.col("stations") - 1)))
+    station = Window.partitionBy("city_name", "idx")
+    in_time = station.orderBy("hour")
+    summed = (compared.withColumn("hours", F.count("hour").over(station)).withColumn("all", F.sum("deviation").over(station))
+              .withColumn("t", F.row_number().over(in_time)).withColumn("first", F.sum("deviation").over(in_time))
+              .withColumn("shifted_at", F.lead("hour").over(in_time)).where("t < hours")
+              .withColumn("strength", F.abs(F.col("first") - F.col("t") * F.col("all") / F.col("hours"))))
+    clearest = summed.withColumn("most", F.max("strength").over(station)).where("strength >= most - 0.000001")
+    shift = F.struct("hours", "shifted_at", (F.col("first") / F.col("t")).alias("before"),
+                     ((F.col("all") - F.col("first")) / (F.col("hours") - F.col("t"))).alias("after"), "strength")
+    return clearest.groupBy("city_name", "idx").agg(F.min_by(shift, "t").alias("shift")).select("city_name", "idx", "shift.*")
+
+
+SENSOR_DRIFT_SQL = """
+WITH h AS (
+  SELECT city_name, idx, date_trunc('hour', TRY_CAST(fetch_timestamp AS TIMESTAMP)) AS hour, avg(aqi) AS own
+  FROM reading_archive
+  WHERE city_name IS NOT NULL AND idx IS NOT NULL AND aqi IS NOT NULL AND TRY_CAST(fetch_timestamp AS TIMESTAMP) IS NOT NULL
+  GROUP BY ALL),
+d AS (
+  SELECT a.city_name, a.idx, a.hour, a.own - avg(b.own) AS d
+  FROM h a JOIN h b ON a.city_name = b.city_name AND a.hour = b.hour AND a.idx <> b.idx GROUP BY a.city_name, a.idx, a.hour, a.own),
+m AS (
+  SELECT *, count(*) OVER s AS n, avg(d) OVER s AS mean, row_number() OVER (s ORDER BY hour) AS t
+  FROM d WINDOW s AS (PARTITION BY city_name, idx)),
+c AS (SELECT *, abs(sum(d - mean) OVER (PARTITION BY city_name, idx ORDER BY hour)) AS strength FROM m),
+b AS (
+  SELECT city_name, idx, min(t) AS t FROM (
+    SELECT *, max(strength) OVER (PARTITION BY city_name, idx) AS most FROM c WHERE t < n)
+  WHERE strength >= most - 0.000001 GROUP BY ALL)
+SELECT c.city_name, c.idx, any_value(n) AS hours, min(hour) FILTER (WHERE c.t > b.t) AS shifted_at,
+       avg(d) FILTER (WHERE c.t <= b.t) AS before, avg(d) FILTER (WHERE c.t > b.t) AS after,
+       any_value(strength) FILTER (WHERE c.t = b.t) AS strength
+FROM c JOIN b ON b.city_name = c.city_name AND b.idx = c.idx GROUP BY c.city_name, c.idx"""
+
+
+def aqi_map(spark: SparkSession, data_dir: str, cells: int = 10) -> DataFrame:
+    """Each day's AQI in ``cells`` times ``cells`` parts of every city's polling area, estimated from its stations.
+
+    A part takes the mean of the stations' daily values weighted by the inverse square of their distance, which is the
+    great-circle distance and at least 100 m. Stations outside the area count too.
+    """
+    rows = _readings(spark, data_dir, "idx", "aqi", geo_at(0).alias("lat"), geo_at(1).alias("lon")).where(F.col("idx").isNotNull())
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    stations = rows.groupBy("city_name", "idx", utc_date("timestamp").alias("day")).agg(
+        F.avg("aqi").alias("value"), F.avg(F.when(placed, F.col("lat"))).alias("at_lat"), F.avg(F.when(placed, F.col("lon"))).alias("at_lon")
+    ).dropna(subset=["value", "at_lat"])
+
+    def centre(low: str, high: str, cell: str):
+        return F.col(low) + (F.col(cell) - 0.5) * (F.col(high) - F.col(low)) / cells
+
+    steps = F.sequence(F.lit(1), F.lit(cells))
+    grid = (ingest.region_boxes(read_table(spark, data_dir, "regions")).select("*", F.explode(steps).alias("cell_row"))
+            .select("*", F.explode(steps).alias("cell_column"))
+            .select("city_name", "cell_row", "cell_column", centre("lat_lo", "lat_hi", "cell_row").alias("lat"),
+                    centre("lon_lo", "lon_hi", "cell_column").alias("lon")))
+    half = [F.sin(F.radians(F.col(f"at_{c}") - F.col(c)) / 2) for c in ("lat", "lon")]
+    chord = half[0] * half[0] + F.cos(F.radians("lat")) * F.cos(F.radians("at_lat")) * half[1] * half[1]
+    distance = F.greatest(12742 * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))), F.lit(0.1))
+    weighted = stations.join(grid, "city_name").withColumn("weight", 1 / (distance * distance))
+    return weighted.groupBy("city_name", "day", "cell_row", "cell_column").agg(
+        F.first("lat").alias("lat"), F.first("lon").alias("lon"), (F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("aqi"))
+
+
+AQI_MAP_SQL = """
+WITH r AS (
+  SELECT city_name, idx, CAST(TRY_CAST(fetch_timestamp AS TIMESTAMP) AS DATE) AS day, aqi, city.geo[1] AS lat, city.geo[2] AS lon
+  FROM reading_archive
+  WHERE city_name IS NOT NULL AND idx IS NOT NULL AND TRY_CAST(fetch_timestamp AS TIMESTAMP) IS NOT NULL),
+s AS (
+  SELECT city_name, idx, day, avg(aqi) AS value, avg(lat) FILTER (WHERE lon IS NOT NULL) AS lat, avg(lon) FILTER (WHERE lat IS NOT NULL) AS lon
+  FROM r GROUP BY ALL),
+b AS (SELECT city_name, CAST(string_split(bounds, ',') AS DOUBLE[]) AS b FROM regions),
+g AS (
+  SELECT city_name, i AS cell_row, j AS cell_column,
+         least(b[1], b[3]) + (i - 0.5) * abs(b[1] - b[3]) / 10 AS lat, least(b[2], b[4]) + (j - 0.5) * abs(b[2] - b[4]) / 10 AS lon
+  FROM b, range(1, 11) x(i), range(1, 11) y(j)),
+w AS (
+  SELECT g.*, s.day, s.value, greatest(0.1, 12742 * asin(sqrt(least(1, pow(sin(radians(s.lat - g.lat) / 2), 2)
+         + cos(radians(g.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - g.lon) / 2), 2))))) AS d
+  FROM g JOIN s ON s.city_name = g.city_name WHERE s.value IS NOT NULL AND s.lat IS NOT NULL)
+SELECT city_name, day, CAST(cell_row AS INTEGER) AS cell_row, CAST(cell_column AS INTEGER) AS cell_column,
+       any_value(lat) AS lat, any_value(lon) AS lon, sum(value / (d * d)) / sum(1 / (d * d)) AS aqi
+FROM w GROUP BY city_name, day, cell_row, cell_column"""

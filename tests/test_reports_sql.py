@@ -57,6 +57,9 @@ CASES = [
     (stations.red_band_streaks, stations.RED_BAND_STREAKS_SQL),
     (stations.station_deviation, stations.STATION_DEVIATION_SQL),
     (stations.measurement_age, stations.MEASUREMENT_AGE_SQL),
+    (stations.sensor_drift, stations.SENSOR_DRIFT_SQL),
+    (stations.aqi_map, stations.AQI_MAP_SQL),
+    (speed.forecast_vs_persistence, speed.FORECAST_VS_PERSISTENCE_SQL),
     (stations.layer_reconciliation, stations.LAYER_RECONCILIATION_SQL),
 ]
 
