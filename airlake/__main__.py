@@ -11,10 +11,10 @@ import argparse
 import inspect
 import sys
 
-from airlake.plans import feed, forecast, ingest, serving, series, speed, stations, sync
+from airlake.plans import feed, forecast, ingest, maintenance, serving, series, speed, stations, sync
 from airlake.session import build_session
 
-_MODULES = (serving, series, forecast, feed, ingest, speed, stations, sync)
+_MODULES = (serving, series, forecast, feed, ingest, speed, stations, maintenance, sync)
 _HELPERS = {"archive", "serving_view", "feature_readings", "hourly_series", "filled_series",
             "feed", "realtime_readings", "last_hourly_means"}
 
@@ -26,8 +26,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in _HELPERS:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = inspect.signature(fn).parameters
+            needed = [name for name, p in params.items() if p.default is p.empty]
+            if needed == ["spark", "data_dir"]:
                 found[name] = fn
     return found
 

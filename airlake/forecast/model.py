@@ -3,8 +3,8 @@
 One model serves all cities: 24 hours of 11 scaled features in, the next
 6 scaled AQI values out. Each horizon step is a separate MLlib regressor
 over the 264 flattened inputs (a direct multi-step forecast). Everything
-runs as Spark jobs; only the fitted coefficients and the 22 scaling
-numbers live on the driver.
+runs as Spark jobs; only the fitted coefficients, the sums that ridge fits are solved
+from, and the 22 scaling numbers live on the driver.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake import schemas
+from airlake.forecast import ridge
 from airlake.forecast.scaling import MinMaxStats, scale
 from airlake.operators import series
 from airlake.session import ensure_checkpoint_dir
@@ -158,18 +159,28 @@ def step_errors(models: list, val: DataFrame) -> DataFrame:
     return scored.agg(F.count(F.lit(1)).alias("n"), *errs)
 
 
-def fit_many(train: DataFrame, learners, horizon: int = schemas.HORIZON_HOURS,
-             parallelism: int = 12) -> list[list]:
-    """Fit every (learner, step) pair; returns the step models per learner, in order.
+def fit_many(train: DataFrame, val: DataFrame, learners, horizon: int = schemas.HORIZON_HOURS,
+             parallelism: int = 12) -> list[tuple[list, list]]:
+    """Fit every (learner, step) pair; per learner, in order, the step models and their validation errors.
 
-    All fits are independent jobs over the same persisted samples, so they
-    are submitted together from a pool of driver threads and the cluster
-    interleaves their tasks.
+    All plain ridge settings share one pass over the samples (:mod:`airlake.forecast.ridge`). The others are MLlib
+    fits, independent jobs over the same persisted samples, submitted together from a pool of driver threads.
     """
-    pairs = [(i, s) for i in range(len(learners)) for s in range(1, horizon + 1)]
+    labels = label_cols(horizon)
+    shared = [i for i, learner in enumerate(learners) if learner.kind == "ridge" and set(learner.params) <= {"regParam"}]
+    found: dict[int, tuple[list, list]] = {}
+    if shared:
+        sums, held = ridge.products(train, labels), ridge.products(val, labels)
+        for i in shared:
+            fitted = ridge.solve(sums, learners[i].params.get("regParam", 0.0))
+            found[i] = [ridge.as_model(train.sparkSession, *step) for step in zip(*fitted)], ridge.errors(held, *fitted)
+    pairs = [(i, label) for i in range(len(learners)) if i not in found for label in labels]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(lambda p: learners[p[0]].estimator(f"label_{p[1]}").fit(train), pairs))
-    return [fitted[i * horizon:(i + 1) * horizon] for i in range(len(learners))]
+        fitted = list(pool.map(lambda p: learners[p[0]].estimator(p[1]).fit(train), pairs))
+    for k in range(0, len(pairs), horizon):
+        models = fitted[k:k + horizon]
+        found[pairs[k][0]] = models, list(step_errors(models, val).first())[1:]
+    return [found[i] for i in range(len(learners))]
 
 
 @dataclass
@@ -181,6 +192,7 @@ class Selection:
     per_step: list          # (step, mse) of the chosen learner
     n_train: int
     n_val: int
+    chosen: int             # position of the chosen learner
 
 
 def select(filled: DataFrame, learners=DEFAULT_LEARNERS) -> Selection:
@@ -208,23 +220,29 @@ def select(filled: DataFrame, learners=DEFAULT_LEARNERS) -> Selection:
         n_train, n_val = counts.get("train", 0), counts.get("validation", 0)
         if n_train == 0:
             raise series.NoEligibleCityError("no training samples: every city is too short")
-        models_by_learner = fit_many(train, learners)
         results = []
-        for learner, models in zip(learners, models_by_learner):
-            row = step_errors(models, val).first()
-            per_step = [(s, row[f"mse_{s}"]) for s in range(1, len(models) + 1)]
-            valid = [m for _, m in per_step if m is not None]
+        for learner, (models, step_mse) in zip(learners, fit_many(train, val, learners)):
+            valid = [m for m in step_mse if m is not None]
             mean = sum(valid) / len(valid) if valid else None
-            results.append((learner, models, mean, per_step))
+            results.append((learner, models, mean, list(enumerate(step_mse, start=1))))
         best = min(range(len(results)), key=lambda i: (
             results[i][2] is None, results[i][2] if results[i][2] is not None else 0.0, i))
         learner, models, _, per_step = results[best]
         return Selection(Forecaster(learner, models, stats), [(r[0].label, r[2]) for r in results],
-                         per_step, n_train, n_val)
+                         per_step, n_train, n_val, best)
     finally:
         samples.unpersist()
 
 
+def scaled_windows(hourly: DataFrame, stats: MinMaxStats, features=schemas.FEATURES, window: int = schemas.WINDOW_HOURS) -> DataFrame:
+    """Per city with enough hours, ``x``: its last ``window`` hours of features, filled within the window and scaled."""
+    last = series.recent_window(hourly, window)
+    scaled = scale(series.fill_gaps(last.select("city_name", "hour", *features), features), stats)
+    packed = scaled.groupBy("city_name").agg(F.sort_array(F.collect_list(F.struct(
+        "hour", F.array(*[F.col(f) for f in features]).alias("v")))).alias("_w"))
+    return packed.select("city_name", F.transform("_w", lambda e: e.getField("v")).alias("x")).where(F.size("x") == window)
+
+
 def score_windows(hourly: DataFrame, forecaster: Forecaster,
                   window: int = schemas.WINDOW_HOURS) -> DataFrame:
     """Forecast each eligible city from its last ``window`` hours.
@@ -233,15 +251,8 @@ def score_windows(hourly: DataFrame, forecaster: Forecaster,
     with the stored statistics, scored and unscaled. Returns ``city`` and
     ``values`` (the predicted AQI per step, in AQI units).
     """
-    last = series.recent_window(hourly, window)
-    filled = series.fill_gaps(last.select("city_name", "hour", *forecaster.features),
-                              forecaster.features)
-    scaled = scale(filled, forecaster.stats)
-    packed = (scaled.groupBy("city_name")
-              .agg(F.sort_array(F.collect_list(F.struct(
-                  "hour", F.array(*[F.col(f) for f in forecaster.features]).alias("v")))).alias("_w")))
-    x = packed.select("city_name", F.transform("_w", lambda e: e.getField("v")).alias("x"))
-    scored = forecaster.predict(x.where(F.size("x") == window).select(
+    x = scaled_windows(hourly, forecaster.stats, forecaster.features, window)
+    scored = forecaster.predict(x.select(
         "city_name", array_to_vector(F.flatten("x")).alias("features")))
     target = schemas.TARGET
     values = F.transform("scaled", lambda v: forecaster.stats.unscale_col(v, target))

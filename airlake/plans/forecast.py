@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake import schemas
-from airlake.forecast import model, scaling
+from airlake.forecast import backtest, model, network, scaling
 from airlake.functions import hour_start, parse_utc
+from airlake.operators import series
 from airlake.plans import series as series_plans
 from airlake.plans.serving import archive
 from airlake.session import run_dir, stored
@@ -132,8 +133,7 @@ def select_by_validation(spark: SparkSession, data_dir: str, learners=None,
         raise ValueError("compare at least two learner settings")
     chosen = model.select(series_plans.filled_series(spark, data_dir), learners)
     chosen.forecaster.save(_model_dir(spark, model_dir))
-    best = chosen.forecaster.learner.label
-    rows = [(label, mse, label == best) for label, mse in chosen.per_learner]
+    rows = [(label, mse, i == chosen.chosen) for i, (label, mse) in enumerate(chosen.per_learner)]
     return spark.createDataFrame(rows, "candidate string, val_mse double, chosen boolean")
 
 
@@ -165,3 +165,20 @@ def forecast_run(spark: SparkSession, data_dir: str, as_of=None, model_dir: str
         existing = read_table(spark, data_dir, "aqi_predictions")
     append_predictions(rows, predictions_path, existing)
     return rows
+
+
+def network_forecast(spark: SparkSession, data_dir: str, weights_path: str) -> DataFrame:
+    """Score a recurrent network trained elsewhere for every city with 24 hours of readings, from its stored weights.
+
+    Returns the six hourly AQI values of each city, unrounded.
+    """
+    weights = network.load_weights(spark, weights_path)
+    hourly = stored(series_plans.hourly_series(spark, data_dir), "hourly")
+    stats = scaling.MinMaxStats.fit(series.fill_gaps(hourly.drop("readings")))
+    scored = model.scaled_windows(hourly, stats).select("city_name", F.posexplode(network.forecast(weights)("x")).alias("i", "scaled"))
+    return scored.select("city_name", (F.col("i") + 1).alias("step"), stats.unscale_col(F.col("scaled")).alias("aqi"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the forecaster over the archive week by week, and compare it with repeating the current AQI."""
+    return backtest.backtest(series_plans.hourly_series(spark, data_dir))
