@@ -4,6 +4,9 @@ A seed is a fixed mask over consecutive words: its hash covers some positions an
 others, so a passage with replaced words still gives equal hashes. Hashes that documents share with
 test items are joined, and around each hit the words are compared one by one. The masks are chosen so
 that however the replaced words of a passage are placed, one of them ignores all it has to.
+
+Items with fewer words than a passage are found where all their words follow each other, by a mask of their own length.
+Characters of scripts without spaces are words by themselves.
 """
 
 from __future__ import annotations
@@ -17,12 +20,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.text import LETTER_RUNS, text_runs, token_hashes, tokens
+from airlake.llm.text import LETTER_RUNS, Tokens, text_runs, token_hashes, tokens
 from airlake.session import ensure_checkpoint_dir
 
 #: The heaviest masks are taken of which so many are enough: heavy ones have fewer chance hits, light ones are fewer.
 _MOST_MASKS = 8
 _MOST_PATTERNS = 1000
+#: Phrases of fewer words occur everywhere: a document is only dropped for one if it holds nothing else.
+_PHRASE = 5
+
+
+def _alone() -> np.ndarray:
+    """Whether a character is a word by itself, by the first two bytes of its UTF-8 form.
+
+    These are Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+    """
+    out = np.zeros(1 << 16, bool)
+    for first, last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)):
+        out[[int.from_bytes(chr(c).encode()[:2]) for c in range(first, last + 1, 64)]] = True
+    return out
+
+
+_ALONE = _alone()
 
 
 def _patterns(least: int, share: float) -> list[int]:
@@ -81,17 +100,24 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words (runs of letters, so that punctuation doesn't matter), and rows' bounds."""
     found = tokens(data, offsets, LETTER_RUNS)
+    alone = np.flatnonzero(_ALONE[data[:-1].astype(np.uint16) << 8 | data[1:]]) if len(data) else data[:0].astype(np.int64)
+    if len(alone):
+        cuts = np.concatenate([alone, alone + np.where(data[alone] < 0xF0, 3, 4)])
+        run = np.searchsorted(found.starts, cuts, "right") - 1
+        starts = np.union1d(found.starts, cuts[cuts < found.ends[run]])
+        ends = np.minimum(np.append(starts[1:], len(data)), found.ends[np.searchsorted(found.starts, starts, "right") - 1])
+        found = Tokens(starts, ends, np.searchsorted(starts, offsets))
     return token_hashes(data, found), found.bounds
 
 
-def _item_seeds(used: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_seeds(used: list[str], least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each test item its words' hashes, and its seeds with their positions."""
     for batch in batches:
         rows = []
         for first, last, data, offsets in text_runs(batch["text"]):
             words, bounds = _words(data, offsets)
             for a, b in zip(bounds[:last - first], bounds[1:], strict=False):
-                found = [_seeds(words[a:b], mask) for mask in used]
+                found = [_seeds(words[a:b], mask) for mask in (used if b - a >= least else ["1" * max(b - a, 1)])]
                 places = np.concatenate([np.arange(len(f), dtype=np.int32) for f in found])
                 rows.append((words[a:b].view(np.int64), np.concatenate(found).view(np.int64), places))
         lists = [pa.array([r[k] for r in rows], pa.list_(kind)) for k, kind in enumerate((pa.int64(), pa.int64(), pa.int32()))]
@@ -146,12 +172,12 @@ def _stretches(bitmap: np.ndarray, used: list[str], margin: int, batch: pa.Recor
             start = max(bounds[r], at[own[0]] - margin)
             end = min(bounds[r + 1], at[own[-1]] + margin)
             owner.append(first + r)
-            rows.append((start - bounds[r], words[start:end].view(np.int64), seeds[own].view(np.int64),
+            rows.append((bounds[r + 1] - bounds[r], start - bounds[r], words[start:end].view(np.int64), seeds[own].view(np.int64),
                          (at[own] - start).astype(np.int32)))
-    kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()))
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()))
     columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
     kept = batch.select(["doc_id", "text_hash"]).take(pa.array(owner, pa.int64()))
-    return pa.RecordBatch.from_arrays([*kept.columns, *columns], ["doc_id", "text_hash", "start", "words", "seeds", "places"])
+    return pa.RecordBatch.from_arrays([*kept.columns, *columns], ["doc_id", "text_hash", "doc_words", "start", "words", "seeds", "places"])
 
 
 def _longest(words: np.ndarray, item: np.ndarray, shift: int, share: float) -> tuple[int, int, int]:
@@ -173,7 +199,7 @@ def _overlap(least: int, share: float) -> Column:
         out = []
         for a, b, shift in zip(words, items, shifts.to_pylist(), strict=True):
             found = _longest(a.values.to_numpy(), b.values.to_numpy(), shift, share)
-            out.append(dict(zip(kind.names, found, strict=True)) if found[1] >= least else None)
+            out.append(dict(zip(kind.names, found, strict=True)) if found[1] >= min(least, len(b)) else None)
         return pa.array(out, kind)
 
     return F.arrow_udf(compare, "item_start int, n_words int, n_equal int")("words", "item_words", F.least("shift", F.lit(0)))
@@ -181,54 +207,75 @@ def _overlap(least: int, share: float) -> Column:
 
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, least: int = 10, share: float = 0.8,
                        most_bits: int = 30) -> DataFrame:
-    """Passages of test items in documents, with replaced words allowed.
+    """The documents that hold passages of test items, with replaced words allowed, and one such passage of each.
 
     `docs` has doc_id and text, `items` has item_id and text; other columns don't matter. A passage
     is a run of at least `least` words of which `share` are equal, in the same order; letter case,
-    digits and punctuation are ignored. There is a row for each document text and item that overlap:
-    doc_id, text_hash (xxhash64 of the text, to tell apart rows that repeat an id), item_id, doc_start
-    and item_start (in words), n_words and n_equal of the longest passage. Items with equal words are
-    reported as the one with the smallest id. Null texts, and items of under ten words, match nothing.
-    `most_bits` bounds the filter that tasks hold (2 ** 30 bits are 128 MB); larger test sets let more
+    digits and punctuation are ignored. An item with fewer words is found where all of them follow each other.
+    There is a row for each document text that overlaps with an item, however many do: doc_id, text_hash (xxhash64 of
+    the text, to tell apart rows that repeat an id), doc_words, item_id, doc_start and item_start (in words), n_words and
+    n_equal. Items with equal words are reported as the one with the smallest id. Null texts, and texts without words, match
+    nothing. `most_bits` bounds the filter that tasks hold (2 ** 30 bits are 128 MB); larger test sets let more
     false candidates through to the join, which drops them.
+
+    Many items may share an opening. Each hash is therefore first compared with one of its items, which settles most
+    documents; the others of its items are only compared with documents that are still open.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     wanted = items.select("item_id", "text").where(F.col("text").isNotNull())
     used = masks(least, share)
     kind = wanted.schema["item_id"].dataType.simpleString()
-    tests = wanted.mapInArrow(partial(_item_seeds, used), f"item_id {kind}, item_words array<bigint>, seeds array<bigint>, places array<int>")
-    tests = tests.groupBy("item_words").agg(F.min("item_id").alias("item_id"), F.first("seeds").alias("seeds"),
-                                            F.first("places").alias("places")).checkpoint()
-    seeds = tests.select("item_id", F.size("item_words"), F.inline(F.arrays_zip("seeds", "places"))).toDF("item_id", "item_size", "seed", "item_place")
+    tests = wanted.mapInArrow(partial(_item_seeds, used, least), f"item_id {kind}, item_words array<bigint>, seeds array<bigint>, places array<int>")
+    tests = tests.where(F.size("item_words") > 0).groupBy("item_words").agg(
+        F.min("item_id").alias("item_id"), F.first("seeds").alias("seeds"), F.first("places").alias("places")).withColumn(
+        "item", F.monotonically_increasing_id()).checkpoint()
+    seeds = tests.select("item", F.size("item_words"), F.inline(F.arrays_zip("seeds", "places"))).toDF("item", "item_size", "seed", "item_place")
+    sizes = [r[0] for r in tests.groupBy(F.least(F.size("item_words"), F.lit(least)).alias("n")).agg(F.max(F.size("item_words"))).collect() if r[0] < least]
     longest = tests.agg(F.max(F.size("item_words"))).first()[0] or 0
+    every = used + ["1" * n for n in sizes]
     shared = docs.sparkSession.sparkContext.broadcast(_bitmap(seeds, most_bits))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_stretches(shared.value, used, longest, batch) for batch in batches)
+        return (_stretches(shared.value, every, longest, batch) for batch in batches)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(F.col("text").isNotNull())
-    found = texts.mapInArrow(find, f"doc_id {kind}, text_hash bigint, start bigint, words array<bigint>, seeds array<bigint>, places array<int>")
+    found = texts.mapInArrow(find, f"doc_id {kind}, text_hash bigint, doc_words bigint, start bigint, words array<bigint>, seeds array<bigint>, places array<int>")
     found = found.withColumn("stretch", F.monotonically_increasing_id()).checkpoint()
-    hits = found.select("stretch", F.inline(F.arrays_zip("seeds", "places"))).toDF("stretch", "seed", "place")
-    pairs = hits.join(seeds, "seed").select("stretch", "item_id", "item_size", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
-    beside = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("item_size"))
-    compared = (pairs.join(found.drop("seeds", "places"), "stretch").withColumn("words", beside).join(tests.select("item_id", "item_words"), "item_id")
-                .select("doc_id", "text_hash", "item_id", "start", "shift", _overlap(least, share).alias("found"))
-                .where("found is not null"))
-    best = F.max_by(F.struct((F.col("start") + F.col("shift") + F.col("found.item_start")).alias("doc_start"), "found.*"),
-                    F.struct("found.n_equal", -F.col("start"), -F.col("shift")))
-    return compared.groupBy("doc_id", "text_hash", "item_id").agg(best.alias("best")).select("doc_id", "text_hash", "item_id", "best.*")
+
+    def compared(stretches: DataFrame, seeds: DataFrame) -> DataFrame:
+        """The best passage that each document shares with the items of these seeds."""
+        hits = stretches.select("stretch", F.inline(F.arrays_zip("seeds", "places"))).toDF("stretch", "seed", "place")
+        pairs = hits.join(seeds, "seed").select("stretch", "item", "item_size", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+        beside = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("item_size"))
+        passages = (pairs.join(stretches.drop("seeds", "places"), "stretch").withColumn("words", beside)
+                    .join(tests.select("item", "item_id", "item_words"), "item")
+                    .select("doc_id", "text_hash", "doc_words", "item_id", "start", "shift", _overlap(least, share).alias("found"))
+                    .where("found is not null"))
+        best = F.max_by(F.struct("item_id", (F.col("start") + F.col("shift") + F.col("found.item_start")).alias("doc_start"), "found.*"),
+                        F.struct("found.n_equal", -F.col("start"), -F.col("shift")))
+        return passages.groupBy("doc_id", "text_hash", "doc_words").agg(best.alias("best")).select("doc_id", "text_hash", "doc_words", "best.*")
+
+    first = F.min(F.struct("item", "item_place", "item_size"))
+    one_each = seeds.groupBy("seed").agg(first.alias("first"), F.count("item").alias("n"))
+    settled = compared(found, one_each.select("seed", "first.*")).checkpoint()
+    several = seeds.join(one_each.where("n > 1").select("seed", F.col("first.item").alias("_item"), F.col("first.item_place").alias("_place")), "seed")
+    others = several.where("item <> _item or item_place <> _place").select("item", "item_size", "seed", "item_place")
+    same = found["doc_id"].eqNullSafe(settled["doc_id"]) & (found["text_hash"] == settled["text_hash"])
+    return settled.unionByName(compared(found.join(settled, same, "left_anti"), others))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, least: int = 10, share: float = 0.8) -> DataFrame:
-    """Keep the documents that hold no passage of a test item; columns stay as they are."""
-    found = benchmark_overlaps(docs, items, least, share).select(
+    """Keep the documents that hold no passage of a test item; columns stay as they are.
+
+    Items of one to four words are everyday phrases: a document is dropped for one only if it holds nothing else.
+    """
+    found = benchmark_overlaps(docs, items, least, share).where((F.col("n_words") >= _PHRASE) | (F.col("n_words") == F.col("doc_words"))).select(
         F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct().checkpoint()
     same = docs["doc_id"].eqNullSafe(found["bad_id"]) & (F.xxhash64(docs["text"]) == found["bad_hash"])
     return docs.join(found, same, "left_anti")
 
 
 def contaminated_documents(spark, sf_dir: str) -> DataFrame:
-    """The documents that hold passages of benchmark items, with the items and places."""
+    """The documents that hold passages of benchmark items, each with an item and the places."""
     return benchmark_overlaps(*(spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark")))

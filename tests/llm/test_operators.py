@@ -83,6 +83,48 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    chinese = "机器学习模型需要大量干净的训练数据才能给出可靠的回答"
+    thai = "ข้อมูลฝึกที่สะอาดช่วยให้แบบจำลองตอบได้ดีขึ้น"
+    items = spark.createDataFrame([(1, _text(700, 8)), (2, chinese), (3, "Badan"), (4, _text(701, 1) + "x kefel lodan"), (5, "?!"), (6, thai)], "item_id long, text string")
+    docs = [(1, f"xx {_text(700, 8)} yy"), (2, f"前言。{chinese[:12]}呢{chinese[13:]}。结束"), (3, "badan!"), (4, "one badan in a longer text"), (5, _text(700, 8).replace(" ", " z ")),
+            (6, "?!"), (7, f"some words {_text(701, 1)}x, kefel lodan more"), (8, "今天天气很好我们去公园玩吧"), (9, "คำ" + thai)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r for r in decontamination.benchmark_overlaps(docs, items).collect()}
+    short = {i for i, in docs.where("text rlike '(?i)\\\\bbadan\\\\b'").select("doc_id").collect()}
+    assert {i: r.item_id for i, r in found.items() if i not in short} == {i: n for i, n in ((1, 1), (2, 2), (7, 4), (9, 6)) if i not in short}
+    assert short <= set(found) and (found[2].n_words, found[2].n_equal) == (len(chinese), len(chinese) - 1)
+    kept = {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()}
+    assert kept == {4, 5, 6, 7, 8}
+
+
+def test_a_shared_opening_gives_a_row_for_each_document(spark):
+    opening = _text(800, 14)
+    items = spark.createDataFrame([(i, f"{opening} {_text(810 + i, 20)}") for i in range(60)], "item_id long, text string")
+    docs = [(i, f"{_text(900 + i)} {opening if i % 2 else opening[:40]} {_text(990 + i)}") for i in range(60)]
+    # One document has few words of the opening, and goes on as one of the items does.
+    docs.append((60, f"{_text(1)} {' '.join(opening.split()[-6:])} {' '.join(_text(833, 20).split()[:5])} {_text(2)}"))
+    found = {r.doc_id: r.item_id for r in decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert set(found) == {*range(1, 60, 2), 60} and found[60] == 23
+
+
+def test_overlaps_equal_brute_force(spark):
+    draw = np.random.default_rng(9)
+    few = WORDS[:6]
+    items = [(i, " ".join(draw.choice(few, draw.integers(1, 25)))) for i in range(12)]
+    docs = [(i, " ".join(draw.choice(few, draw.integers(0, 45)))) for i in range(80)]
+
+    def overlaps(doc, item):
+        if len(item) < 10:
+            return any(doc[i:i + len(item)] == item for i in range(len(doc) - len(item) + 1))
+        return any(sum(a == b for a, b in zip(doc[i:i + n], item[j:j + n])) >= 0.8 * n - 1e-9
+                   for n in range(10, 20) for i in range(len(doc) - n + 1) for j in range(len(item) - n + 1))
+
+    expected = {i for i, text in docs if any(overlaps(text.split(), item.split()) for _, item in items)}
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == expected and len(expected) < 80
+
+
 def test_every_allowed_pattern_of_replaced_words_is_found(spark):
     items, docs = [], []
     for i in range(240):
