@@ -19,6 +19,12 @@ def _located(spark: SparkSession, path: str):
     return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI; without a scheme it lies on the session's default file system, as for Spark's own readers."""
+    where, system = _located(spark, path)
+    return system.makeQualified(where).toString()
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     where, system = _located(spark, path)
     return system.exists(where)
