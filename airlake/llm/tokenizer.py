@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ _CLASSES = 8
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _LONG_PIECE = 48
 _MOST_CACHED = 200_000
+_IDS_AT_ONCE = 1 << 18
 
 
 @cache
@@ -143,7 +145,12 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self.pieces = {i: piece for piece, i in ranks.items()}
+        pieces = sorted((i, piece) for piece, i in ranks.items())
+        self.bytes = np.frombuffer(b"".join(piece for _, piece in pieces), np.uint8)
+        self.starts, self.lengths = np.zeros((2, pieces[-1][0] + 1), np.int64)
+        known = [i for i, _ in pieces]
+        self.lengths[known] = [len(piece) for _, piece in pieces]
+        self.starts[known] = np.cumsum(self.lengths[known]) - self.lengths[known]
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = [(ranks[p[:i]] << 32 | ranks[p[i:]], r) for p, r in ranks.items() for i in range(1, len(p))
                  if p[:i] in ranks and p[i:] in ranks]
@@ -240,10 +247,23 @@ class ByteBpe:
         return pa.ListArray.from_arrays(pa.array(total, pa.int32()), pa.array(np.concatenate(ids or [np.zeros(0, np.int32)])))
 
     def decode(self, column: pa.ListArray) -> pa.Array:
-        """The bytes that each list of ids stands for; a null list gives null."""
-        ids, cuts = column.values.to_numpy(), column.offsets.to_numpy().tolist()
-        texts = [b"".join(map(self.pieces.__getitem__, ids[a:b].tolist())) for a, b in zip(cuts, cuts[1:], strict=False)]
-        return pa.array(texts, pa.binary(), mask=column.is_null().to_numpy(zero_copy_only=False))
+        """The bytes that each list of ids stands for; a null list gives null, and an unknown id an error."""
+        cuts = column.offsets.to_numpy()
+        ids = column.values.to_numpy()[cuts[0]:cuts[-1]]
+        sizes = self.lengths[ids]
+        if not sizes.all():
+            raise ValueError("a list holds an id that stands for no token")
+        ends, parts = np.append(0, np.cumsum(sizes)), [self.bytes[:0]]
+        for k in range(0, len(ids), _IDS_AT_ONCE):
+            own = slice(k, k + _IDS_AT_ONCE)
+            parts.append(self.bytes[np.repeat(self.starts[ids[own]] - ends[:-1][own], sizes[own]) + np.arange(ends[k], ends[min(k + _IDS_AT_ONCE, len(ids))])])
+        texts = pa.Array.from_buffers(pa.large_binary(), len(column), [None, *map(pa.py_buffer, (ends[cuts - cuts[0]], np.concatenate(parts)))])
+        return pc.if_else(column.is_valid(), texts, None).cast(pa.binary())
+
+    def round_trip(self, column: pa.Array) -> pa.StructArray:
+        """The ids of each text, and the bytes that these stand for."""
+        ids = self.encode(column)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -263,10 +283,16 @@ def encoder(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
             F.arrow_udf(lambda column: shared.value.decode(column), "binary"))
 
 
+def round_trip(spark: SparkSession, path: str) -> Callable[[str | Column], Column]:
+    """A function that gives a text's `ids` and the bytes `decoded` from them as one struct, so that it is encoded once."""
+    shared = spark.sparkContext.broadcast(ByteBpe(load_ranks(path)))
+    return F.arrow_udf(lambda column: shared.value.round_trip(column), "ids array<int>, decoded binary")
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode all documents and decode them again; return the digests of ids and decoded bytes."""
-    encode, decode = encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", encode("text").alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-                       F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+    both = round_trip(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", both("text").alias("found"))
+    return docs.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("found.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2("found.decoded", 256).alias("decoded_sha256"))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -155,8 +156,10 @@ def test_tokens_equal_the_public_library(spark):
     signs = ["'", "'s", "'re", "'LL", " ", "  ", "\n", "\t", "a", "re", "é", "12", "²", "!?", " ", "日本", "🙂", "\x00", "don't"]
     texts = ["".join(draw.choice(signs, draw.integers(0, 15))) for _ in range(3000)] + [None, "", "a" * 5000, "ab! " * 4000 + " " * 900]
     encode, decode = tokenizer.encoder(spark, path)
-    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", encode("text").alias("ids"))
+    both = tokenizer.round_trip(spark, path)
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", encode("text").alias("ids"), both("text").alias("both"))
     for row in found.select("*", decode("ids").alias("back")).collect():
+        assert row.both.ids == row.ids and row.both.decoded == row.back
         assert row.ids == own.encode_ordinary(row.text or "") and bytes(row.back) == (row.text or "").encode()
 
 
@@ -173,6 +176,55 @@ def test_archives_return_every_page(spark):
              "urn:page:3" if h == page and i != 3 else None, hashlib.sha1((h or "").encode()).hexdigest(), len((h or "").encode())) for i, u, h in rows)
 
 
+def _packed(head, block=b"", level=6):
+    """A gzip member with a made-up record."""
+    packer = zlib.compressobj(level, zlib.DEFLATED, 31)
+    return packer.compress(head.encode() + f"\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n") + packer.flush()
+
+
+def test_archives_within_archives_and_damaged_records(tmp_path):
+    def page(name, payload, level=6):
+        return _packed(f"WARC/1.1\r\nwarc-type: response\r\nWARC-RECORD-ID: <{name}>\r\ncontent-type: application/http",
+                       b"HTTP/1.1 200 OK\r\ncontent-length: 10\r\n\r\n" + payload, level)
+
+    inner = b"".join(page(f"inner{i}", b"x" * 30) for i in range(9))
+    good = {f"p{i}": os.urandom(200 + 40 * i) for i in range(12)}
+    parts = [_packed("WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <info>", b"software: x")]
+    for i, (name, payload) in enumerate(good.items()):
+        parts += [page(name, payload), page(f"holder{i}", payload + inner + payload, 0)]
+        if i == 6:
+            parts += [page("broken", os.urandom(900))[:-300], b"noise" * 9, zlib.compress(b"no record", wbits=31), _packed("WARC/1.1\r\nWARC-Type: x")]
+    path = tmp_path / "made-up.warc.gz"
+    path.write_bytes(b"".join(parts))
+    size = path.stat().st_size
+    for split in (size, 9000, 4000, 2600):
+        rows = [r for start in range(0, size, split) for r in warc.read_range(path.as_uri(), start, min(start + split, size))]
+        found = {r["record_id"]: r for r in rows}
+        assert len(rows) == len(found) == 25 and found["info"]["payload"] == b"software: x"
+        assert all(found[name]["payload"] == payload and found[name]["payload_bytes"] == len(payload) for name, payload in good.items())
+
+
+def test_archives_are_read_by_many_tasks_and_once(spark, monkeypatch):
+    rows = [(i, "http://a", os.urandom(2000).hex()) for i in range(600)]
+    files = warc.write_archives(warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string")).coalesce(1), run_dir(spark, "warc-test"))
+    found = warc.read_archives(files, 100_000)
+    assert found.select(F.spark_partition_id()).distinct().count() > 5
+    read, archive = [], warc._Archive
+    monkeypatch.setattr(warc, "_Archive", lambda file: archive(_Counted(file, read)))
+    (path, length), = files.collect()
+    assert sum(1 for start in range(0, length, 1 << 19) for _ in warc.read_range(path, start, min(length, start + (1 << 19)))) == 600
+    assert sum(read) < 3 * length
+
+
+class _Counted:
+    def __init__(self, file, read):
+        self.file, self.read, self.size = file, read, file.size
+
+    def read_at(self, size, at):
+        self.read.append(size)
+        return self.file.read_at(size, at)
+
+
 def test_language_model_counts_and_probabilities(spark):
     texts = [_text(i, 40) for i in range(60)] + [_text(3, 40), None, "", "Unseen words here"]
     docs = spark.createDataFrame([(i, t, "en", "x") for i, t in enumerate(texts)], DOCS)
