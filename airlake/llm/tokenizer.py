@@ -36,7 +36,7 @@ _CLASSES = 8
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _LONG_PIECE = 48
 _MOST_CACHED = 200_000
-_IDS_AT_ONCE = 1 << 18
+_IDS_AT_ONCE, _TEXTS_AT_ONCE = 1 << 17, 1 << 10
 
 
 @cache
@@ -261,9 +261,12 @@ class ByteBpe:
         return pc.if_else(column.is_valid(), texts, None).cast(pa.binary())
 
     def round_trip(self, column: pa.Array) -> pa.StructArray:
-        """The ids of each text, and the bytes that these stand for."""
-        ids = self.encode(column)
-        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+        """The ids of each text, and the bytes that these stand for; some texts at a time, which bounds the memory between them."""
+        parts = []
+        for first in range(0, max(len(column), 1), _TEXTS_AT_ONCE):
+            ids = self.encode(column.slice(first, _TEXTS_AT_ONCE))
+            parts.append(pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
