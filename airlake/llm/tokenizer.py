@@ -16,7 +16,6 @@ import os
 import unicodedata
 from collections.abc import Callable
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,7 @@ _CLASSES = 8
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _LONG_PIECE = 48
 _MOST_CACHED = 200_000
-_IDS_AT_ONCE, _TEXTS_AT_ONCE = 1 << 17, 1 << 10
+_IDS_AT_ONCE, _TEXTS_AT_ONCE = 1 << 17, 1 << 9
 
 
 @cache
@@ -155,7 +154,7 @@ class ByteBpe:
         pairs = [(ranks[p[:i]] << 32 | ranks[p[i:]], r) for p, r in ranks.items() for i in range(1, len(p))
                  if p[:i] in ranks and p[i:] in ranks]
         self.keys, self.merged = np.array(sorted(pairs), np.int64).reshape(-1, 2).T.copy()
-        self.cache: dict[bytes, tuple[int, ...]] = {}
+        self.cache: dict[bytes, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair merges into; a large number if it doesn't."""
@@ -190,10 +189,11 @@ class ByteBpe:
                 for side in (np.maximum(best - 1, 0), best):
                     moved[np.arange(len(rows)), side] = self._rank(own[np.arange(len(rows)), side], own[np.arange(len(rows)), side + 1])
                 ranks[rows] = moved
-            for piece, row in zip(part, ids.tolist(), strict=True):
-                self.cache[piece] = tuple(row[:row.index(-1)])
+            counts, packed = (ids >= 0).sum(1).tolist(), ids.astype(np.int32)
+            for piece, row, n in zip(part, packed, counts, strict=True):
+                self.cache[piece] = row[:n].tobytes()
 
-    def _merge_long(self, piece: bytes) -> tuple[int, ...]:
+    def _merge_long(self, piece: bytes) -> bytes:
         """Merge one piece of any length with a heap of its pairs."""
         ids: list[int | None] = [int(self.single[b]) for b in piece]
         ends = list(range(1, len(piece) + 1))
@@ -218,10 +218,10 @@ class ByteBpe:
                 before[end] = i
             offer(before[i])
             offer(i)
-        return tuple(i for i in ids if i is not None)
+        return np.array([i for i in ids if i is not None], np.int32).tobytes()
 
-    def _merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """The ids of each piece; those of short ones are remembered."""
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, four bytes each; those of short ones are remembered."""
         new = [p for p in pieces if p not in self.cache]
         if len(self.cache) > _MOST_CACHED:
             self.cache, new = {}, pieces
@@ -237,8 +237,8 @@ class ByteBpe:
             _, first, which = np.unique(span_hashes(data, starts, ends, codes=EXACT_CASE)[0], return_index=True, return_inverse=True)
             raw = data.tobytes()
             merged = self._merge([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
-            lengths = np.fromiter(map(len, merged), np.int64, len(merged))
-            flat = np.fromiter(chain.from_iterable(merged), np.int32, lengths.sum())
+            lengths = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
+            flat = np.frombuffer(b"".join(merged), np.int32)
             counts = lengths[which]
             ends = np.concatenate([[0], np.cumsum(counts)])
             ids.append(flat[np.repeat((np.cumsum(lengths) - lengths)[which] - ends[:-1], counts) + np.arange(ends[-1])])
@@ -261,12 +261,20 @@ class ByteBpe:
         return pc.if_else(column.is_valid(), texts, None).cast(pa.binary())
 
     def round_trip(self, column: pa.Array) -> pa.StructArray:
-        """The ids of each text, and the bytes that these stand for; some texts at a time, which bounds the memory between them."""
-        parts = []
-        for first in range(0, max(len(column), 1), _TEXTS_AT_ONCE):
-            ids = self.encode(column.slice(first, _TEXTS_AT_ONCE))
-            parts.append(pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"]))
-        return pa.concat_arrays(parts)
+        """The ids of each text, and the bytes that these stand for."""
+        ids = self.encode(column)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
+    def checked(self, column: pa.Array) -> pa.StructArray:
+        """The ids of each text, and whether they decode to it; a null text counts as empty."""
+        both = self.round_trip(column)
+        same = pc.equal(both.field("decoded"), column.fill_null("").cast(pa.binary()))
+        return pa.StructArray.from_arrays([both.field("ids"), same], ["ids", "intact"])
+
+
+def _in_parts(work: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Do the work for some texts at a time, so that only its results are held for a whole batch."""
+    return lambda column: pa.concat_arrays([work(column.slice(i, _TEXTS_AT_ONCE)) for i in range(0, max(len(column), 1), _TEXTS_AT_ONCE)])
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -289,7 +297,13 @@ def encoder(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column],
 def round_trip(spark: SparkSession, path: str) -> Callable[[str | Column], Column]:
     """A function that gives a text's `ids` and the bytes `decoded` from them as one struct, so that it is encoded once."""
     shared = spark.sparkContext.broadcast(ByteBpe(load_ranks(path)))
-    return F.arrow_udf(lambda column: shared.value.round_trip(column), "ids array<int>, decoded binary")
+    return F.arrow_udf(lambda column: _in_parts(shared.value.round_trip)(column), "ids array<int>, decoded binary")
+
+
+def checked_ids(spark: SparkSession, path: str) -> Callable[[str | Column], Column]:
+    """A function that gives a text's `ids`, and as `intact` whether they decode to the same text."""
+    shared = spark.sparkContext.broadcast(ByteBpe(load_ranks(path)))
+    return F.arrow_udf(lambda column: _in_parts(shared.value.checked)(column), "ids array<int>, intact boolean")
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

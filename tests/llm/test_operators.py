@@ -156,10 +156,10 @@ def test_tokens_equal_the_public_library(spark):
     signs = ["'", "'s", "'re", "'LL", " ", "  ", "\n", "\t", "a", "re", "é", "12", "²", "!?", " ", "日本", "🙂", "\x00", "don't"]
     texts = ["".join(draw.choice(signs, draw.integers(0, 15))) for _ in range(3000)] + [None, "", "a" * 5000, "ab! " * 4000 + " " * 900]
     encode, decode = tokenizer.encoder(spark, path)
-    both = tokenizer.round_trip(spark, path)
-    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", encode("text").alias("ids"), both("text").alias("both"))
+    both, checked = tokenizer.round_trip(spark, path), tokenizer.checked_ids(spark, path)
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", encode("text").alias("ids"), both("text").alias("both"), checked("text").alias("checked"))
     for row in found.select("*", decode("ids").alias("back")).collect():
-        assert row.both.ids == row.ids and row.both.decoded == row.back
+        assert row.both.ids == row.ids and row.both.decoded == row.back and (row.checked.ids, row.checked.intact) == (row.ids, True)
         assert row.ids == own.encode_ordinary(row.text or "") and bytes(row.back) == (row.text or "").encode()
 
 
