@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airlake.llm.decontamination import drop_contaminated
 from airlake.llm.language import keep_known_languages, train_language_model
 from airlake.llm.simhash import keep_one_of_each
-from airlake.llm.tokenizer import round_trip
+from airlake.llm.tokenizer import checked_ids
 from airlake.llm.toxicity import drop_toxic, train_toxicity_model
 from airlake.session import build_session, run_dir
 
@@ -44,10 +44,9 @@ def no_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; `intact` says that decoding gives the same bytes again."""
-    both = round_trip(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    found = docs.select("doc_id", "text", both("text").alias("found"))
-    same = F.col("found.decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return found.select("doc_id", F.size("found.ids").alias("n_tokens"), F.col("found.ids").alias("token_ids"), same.alias("intact"))
+    encode = checked_ids(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = docs.select("doc_id", encode("text").alias("found"))
+    return found.select("doc_id", F.size("found.ids").alias("n_tokens"), F.col("found.ids").alias("token_ids"), "found.intact")
 
 
 STAGES = [
