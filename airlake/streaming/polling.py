@@ -273,6 +273,9 @@ def poll_stream(spark: SparkSession, regions: DataFrame, transport: Transport, a
             found = fetch_cycle(spark, regions, transport, api_base, token, stamp, **detail_options)
             wait = finish_cycles(*found, work_dir, batch_id, bootstrap_servers).first().wait_seconds
         except Exception as error:
+            if "InterruptedException" in str(error):
+                # The stream is being stopped: this is no outcome of the cycle, and one already written stays.
+                raise
             log.exception("cycle of %s failed", stamp)
             wait = RETRY_SECONDS
             failed = spark.range(1).select(F.timestamp_micros(F.lit(started)).alias("cycle_started"), F.lit(True).alias("failed"),
