@@ -21,6 +21,9 @@ RULES = [("com", "/", ALLOW), ("example.com", "/en/", BLOCK), ("www.example.com"
          ("net", "/es/", BLOCK), ("net", "/fr/", BLOCK)]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Scheme and host.
+_SITE = r"(?s)^.*?://[^/?#]*"
+
 
 def host_of(url: Column) -> Column:
     """The part after the first :// up to /, ? or #, with A-Z lower-cased; empty if there is none."""
@@ -46,32 +49,61 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> C
     return none if found is None else found.otherwise(none)
 
 
+def normal_form(url: Column) -> Column:
+    """One spelling for the URLs of a page: scheme and host in lower case, a path of at least /, no fragment."""
+    page = F.substring_index(url, "#", 1)
+    site = F.regexp_extract(page, _SITE, 0)
+    rest = F.substring(page, F.length(site) + 1, F.length(page))
+    return F.when(site == "", page).otherwise(F.concat(F.lower(site), F.when(rest.startswith("/"), "").otherwise("/"), rest))
+
+
+def _without_dots(path: Column) -> Column:
+    """Resolve the steps . and .. of a path that starts with a slash."""
+    steps = F.split(F.regexp_replace(path, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    first = F.slice(steps, 1, 1)
+    walked = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.array_append(done, step)))
+    return F.array_join(F.concat(first, walked), "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """A link's target as a whole URL, read from the page `url` as browsers do; targets of other kinds, like mailto:, give null."""
+    page = normal_form(url)
+    site, path = F.regexp_extract(page, _SITE, 0), F.regexp_replace(F.regexp_replace(page, _SITE, ""), r"(?s)\?.*$", "")
+    folder = F.regexp_extract(path, r"(?s)^.*/", 0)
+    to, query = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(target.startswith("//"), F.concat(F.substring_index(page, "//", 1), target))
+            .when(target.startswith("#"), page)
+            .when(target.startswith("?"), F.concat(site, path, target))
+            .otherwise(F.concat(site, _without_dots(F.when(to.startswith("/"), to).otherwise(F.concat(folder, to))), query)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Canonical links and redirects that pages declare in their html: (url, target).
 
-    A target that starts with a slash belongs to the page's host; others without :// are left out.
+    Targets become whole URLs, relative ones by their page's. Those that aren't of pages are left out.
     """
     tag = lambda name, mark: F.regexp_extract("html", rf"(?is)<{name}\b(?=[^>]*\b{mark})[^>]*>", 0)
     canonical = F.regexp_extract(tag("link", r"rel\s*=\s*[\"']?canonical\b"), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(tag("meta", r"http-equiv\s*=\s*[\"']?refresh\b"), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    found = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select("url", F.explode(F.array(canonical, refresh)).alias("to"))
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    target = F.when(F.col("to").startswith("//"), F.concat(F.substring_index("url", "//", 1), "to")).when(
-        F.col("to").startswith("/"), F.concat(site, "to")).otherwise(F.col("to"))
-    return found.select("url", target.alias("target")).where(F.col("target").contains("://") & F.col("url").contains("://"))
+    found = (pages.where(F.col("html").rlike("(?i)canonical|refresh") & F.col("url").contains("://"))
+             .select("url", F.explode(F.array(canonical, refresh)).alias("to")).where("to != ''"))
+    plain = F.regexp_replace("to", "(?i)&(amp|#38|#x26);", "&")
+    return found.select("url", resolved(plain, F.col("url")).alias("target")).where(F.col("target").isNotNull())
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Add host, path, rule and verdict to pages (page_id, url).
 
-    `links` has two columns of URLs that stand for one page each; fragments don't matter. `rules` is a
-    list short enough to be checked one after another. A rule that fits a page's own URL decides.
+    `links` has two columns of URLs that stand for one page each; fragments and the case of hosts don't
+    matter. `rules` is a list short enough to be checked one after another. A rule that fits a page's own URL decides.
     Other pages are blocked if a rule blocks one of their aliases and none allows one; else they are
     allowed, as are null URLs and those without ://.
     """
     ensure_checkpoint_dir(pages.sparkSession)
-    plain = lambda url: F.substring_index(url, "#", 1)
-    groups = components(links.select(*[plain(F.col(c)).alias(c) for c in links.columns])).checkpoint()
+    groups = components(links.select(*[normal_form(F.col(c)).alias(c) for c in links.columns])).checkpoint()
     ruled = groups.withColumn("given", rule_for(host_of(F.col("node")), path_of(F.col("node")), rules)["verdict"])
     decided = ruled.groupBy("component").agg(
         F.when(F.bool_or(F.col("given") == ALLOW), ALLOW).when(F.bool_or(F.col("given") == BLOCK), BLOCK).alias("shared"))
@@ -79,7 +111,7 @@ def judge(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]])
                .select(F.col("node").alias("alias"), "shared").checkpoint())
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     own = pages.select("page_id", "url", host.alias("host"), path.alias("path"), rule_for(host, path, rules).alias("own"))
-    return own.join(blocked, plain(F.col("url")) == F.col("alias"), "left").select(
+    return own.join(blocked, normal_form(F.col("url")) == F.col("alias"), "left").select(
         "page_id", "url", "host", "path", "own.rule", F.coalesce("own.verdict", "shared", F.lit(ALLOW)).alias("verdict"))
 
 

@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from urllib.parse import urljoin
 
 import numpy as np
 import pyarrow as pa
@@ -271,6 +272,16 @@ def test_neighbours_have_high_recall(spark):
     assert got[got["query_id"] == 0].sort_values("rank")["vec_id"].tolist() == [2000, 2001, 2002, 2003, 2004]
 
 
+def test_an_index_retrieves_every_code_within_a_radius():
+    draw = np.random.default_rng(6)
+    block = draw.integers(0, 256, (3000, neighbours.PARTS), np.uint8)
+    block[:900] = block[0] ^ np.packbits(draw.random((900, 8 * neighbours.PARTS)) < draw.uniform(0, 0.5, (900, 1)), axis=1)
+    index, apart = neighbours.CodeIndex(block), np.bitwise_count(block ^ block[0]).sum(1)
+    for radius in (0, 3, 16, 31, 40, 54, 128):
+        assert index.within(block[0], radius).tolist() == np.flatnonzero(apart <= radius).tolist()
+    assert len(index.fetched(block[0], 15)) < 1000
+
+
 def test_small_tables_return_all_candidates(spark):
     vectors = np.random.default_rng(8).standard_normal((6, 32))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
@@ -290,6 +301,16 @@ def test_block_decisions_reach_aliases(spark):
                    8: ("f.org", None, "allow"), 9: ("f.org", None, "allow")}
 
 
+def test_relative_links_are_read_as_browsers_do(spark):
+    base = "http://A.org/x/y/page?q=1#top"
+    links = ["next.html", "?id=2", "../up", "../../../far/./z/..", "./", "/r?a=../b", "//B.net/c", "https://C.org", "#part", "mailto:someone", "a/b/../c", "..", "d?u=http://e/"]
+    rows = spark.createDataFrame([(base, to) for to in [*links, "http://f.org/?a=1&amp;b=2"]], "url string, to string")
+    pages = rows.select("url", F.format_string('<link rel="canonical" href="%s">', "to").alias("html"))
+    expected = {urljoin(base, to).split("#")[0].lower() for to in links if ":" not in to.split("/")[0] or "://" in to} | {"http://f.org/?a=1&b=2"}
+    got = {r[0] for r in urls.page_links(pages).select(urls.normal_form(F.col("target"))).collect()}
+    assert got == {url if url.count("/") > 2 else url + "/" for url in expected}
+
+
 def test_language_is_learned(spark):
     endings = {"aa": "ung", "bb": "heit", "cc": "ción", "dd": "ado"}
     rows = [(i, " ".join(w + endings[k] for w in _text(i, 20).split()), k, "x") for i in range(200) for k in endings]
