@@ -1,12 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints, found with multi-index hashing.
 
-Fingerprints that differ by at most d bits are found through d // 2 + 1 segments: at least one
-segment of such a pair differs by one bit or none. Each segment's values are a table; a fingerprint
-looks up its own value and those one bit away, and whole distances are checked on what it meets.
+Fingerprints that differ by few bits agree in some of their segments, but for one bit at most. Each
+segment's values are a table; a fingerprint looks up its own value and those one bit away, and whole
+distances are checked on what it meets. The more fingerprints there are, the more bits a segment has,
+so that few unrelated ones share a value.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -57,48 +61,62 @@ def fingerprint_of(text: Column, shingle: int = 4) -> Column:
     return F.arrow_udf(lambda column: pa.array(fingerprints(column, shingle)), "long")(text)
 
 
-def _segments(distance: int) -> list[tuple[int, int]]:
-    """Lowest bit and width of each segment, for fingerprints up to `distance` bits apart."""
-    parts = distance // 2 + 1
+def segments(distance: int, count: int, crowd: float = 64) -> list[list[int]]:
+    """The bits of each segment, for `count` fingerprints and links of up to `distance` differing bits.
+
+    Of distance // 2 + 1 parts of a fingerprint, one differs by one bit or none. If these are so short
+    that more than `crowd` random fingerprints share a value, segments are joined from k of
+    distance + k - 1 parts: some k of them differ by one bit or none together. Every choice finds all
+    links; those with more than 64 segments aren't taken, so for large distances values may stay short.
+    """
+    choices = [(distance // 2 + 1, 1), *((distance + k - 1, k) for k in range(2, 6) if distance and comb(distance + k - 1, k) <= 64)]
+    width = lambda choice: choice[1] * (64 // choice[0])
+    parts, joined = next((c for c in choices if count <= crowd * 2.0 ** width(c)), max(choices, key=width))
     edges = [64 * i // parts for i in range(parts + 1)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:], strict=False)]
+    return [[bit for i in chosen for bit in range(edges[i], edges[i + 1])] for chosen in combinations(range(parts), joined)]
+
+
+def _flag(bits: list[int]) -> int:
+    """A signed number with these bits set."""
+    return int(np.array(sum(1 << b for b in bits), np.uint64).view(np.int64))
 
 
-def _table(marks: DataFrame, distance: int) -> DataFrame:
+def _table(marks: DataFrame, keys: list[list[int]]) -> DataFrame:
     """A row for each fingerprint and segment, with the segment's value."""
-    values = [F.struct(F.lit(i).alias("segment"), F.lit(width).alias("width"),
-                       F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << width) - 1)).alias("value"))
-              for i, (low, width) in enumerate(_segments(distance))]
+    values = [F.struct(F.lit(i).alias("segment"), F.col("fingerprint").bitwiseAND(F.lit(_flag(bits))).alias("value")) for i, bits in enumerate(keys)]
     return marks.select("*", F.inline(F.array(*values)))
 
 
-def _probes(table: DataFrame) -> DataFrame:
-    """The values to look up: the segment's own, and those with one more bit set.
+def _probes(marks: DataFrame, keys: list[list[int]]) -> DataFrame:
+    """The values to look up: each segment's own, and those with one more bit set.
 
     Of two values that differ by one bit, the one without it reaches the other.
     """
-    bits = F.expr("filter(transform(sequence(0, width), b -> if(b = 0, 0L, shiftleft(1L, b - 1))), m -> value & m = 0)")
-    return table.select("*", F.explode(bits).alias("bit")).withColumn("value", F.col("value").bitwiseOR(F.col("bit")))
+    single = F.array(*[F.array(F.lit(0).cast("long"), *[F.lit(_flag([b])) for b in bits]) for bits in keys])
+    table = _table(marks, keys).withColumn("bit", F.explode(F.filter(single[F.col("segment")], lambda b: F.col("value").bitwiseAND(b) == 0)))
+    return table.withColumn("value", F.col("value").bitwiseOR(F.col("bit")))
 
 
 def _near(a: str, b: str, distance: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
 
 
-def fingerprint_groups(marks: DataFrame, distance: int = 4) -> DataFrame:
+def fingerprint_groups(marks: DataFrame, distance: int = 4, crowd: float = 64) -> DataFrame:
     """Groups of fingerprints linked by at most `distance` differing bits: (fingerprint, group).
 
-    `marks` has one row for each distinct fingerprint; fingerprints without a link are left out.
+    `marks` has one row for each distinct fingerprint; fingerprints without a link are left out. More than
+    `crowd` random ones should not share a segment's value, see :func:`segments`.
     Groups are not spelled out in pairs: each fingerprint is first tied to the lowest one near it that
     shares a segment value with it, and then only links between different ones of these are added.
     """
-    table = _table(marks, distance)
+    keys = segments(distance, marks.count(), crowd)
+    table = _table(marks, keys)
     lowest = table.groupBy("segment", "value").agg(F.min("fingerprint").alias("low")).checkpoint()
     near = F.when(_near("low", "fingerprint", distance), F.col("low"))
     first = table.join(lowest, ["segment", "value"]).groupBy("fingerprint").agg(
         F.coalesce(F.min(near), "fingerprint").alias("first")).checkpoint()
-    table = _table(first, distance).select("segment", "value", F.col("fingerprint").alias("other"), F.col("first").alias("other_first"))
-    probes = _probes(_table(first, distance)).select("segment", "value", "fingerprint", "first")
+    table = _table(first, keys).select("segment", "value", F.col("fingerprint").alias("other"), F.col("first").alias("other_first"))
+    probes = _probes(first, keys).select("segment", "value", "fingerprint", "first")
     apart = (F.col("first") != F.col("other_first")) & _near("fingerprint", "other", distance)
     meets = (probes["segment"] == table["segment"]) & (probes["value"] == table["value"])
     links = probes.join(table, meets & apart).select("first", "other_first").distinct()

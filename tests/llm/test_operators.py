@@ -70,6 +70,31 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+@pytest.mark.parametrize(("distance", "crowd"), [(4, 1000), (4, 3e-5), (4, 1e-6), (3, 1e-9), (0, 4), (7, 1e-4)])
+def test_groups_are_whole_whatever_the_segments(spark, distance, crowd):
+    draw, marks = np.random.default_rng(distance), []
+    for _ in range(60):
+        mark = int(draw.integers(0, 2**63)) * 2 + 1
+        for _ in range(5):
+            marks.append(mark)
+            for b in draw.choice(64, distance, replace=False):
+                mark ^= 1 << int(b)
+    marks = sorted(set(marks))
+    group = list(range(len(marks)))
+    for i in range(len(marks)):
+        for j in range(i):
+            if (marks[i] ^ marks[j]).bit_count() <= distance:
+                group = [group[j] if g == group[i] else g for g in group]
+    rows = spark.createDataFrame([(m - (m >> 63 << 64),) for m in marks], "fingerprint long")
+    found = {r.fingerprint % 2**64: r.group for r in simhash.fingerprint_groups(rows, distance, crowd).collect()}
+    got = [found.get(m, m) for m in marks]
+    assert len(set(zip(got, group))) == len(set(got)) == len(set(group))
+
+
+def test_segments_grow_with_the_corpus():
+    assert [(len(s), len(s[0])) for s in (simhash.segments(4, n) for n in (10**8, 10**9, 10**10))] == [(3, 21), (10, 25), (20, 32)]
+
+
 def test_passages_with_replaced_words_are_found(spark):
     items = [(1, _text(900, 40)), (2, _text(901, 30)), (3, "too short"), (4, None), (5, _text(900, 40).upper())]
     changed = _text(900, 40).split()
