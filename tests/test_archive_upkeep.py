@@ -37,6 +37,16 @@ def test_compaction_keeps_every_row(spark, tmp_path):
     assert len(glob.glob(f"{large}/*/*.parquet")) <= cities < len(glob.glob(f"{small}/*/*.parquet"))
 
 
+def test_repeated_readings_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    # Made-up readings that all agree: stored they take hardly any room, unpacked 400 times that of one.
+    row = ("2026-04-08T00:00:00", "A", 1, 50, "pm25", None, None, None, None, {"daily": "x" * 1000})
+    spark.createDataFrame([row] * 400, schemas.ARCHIVE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "old"))
+    monkeypatch.setattr(upkeep, "TASK_BYTES", 50_000)
+    upkeep.compact_archive(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    files = spark.read.parquet(str(tmp_path / "new")).groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 400 and max(f["count"] for f in files) <= 100
+
+
 def test_names_and_empty_values_survive(spark, tmp_path):
     # Made-up rows with names that differ little, and empty lists and maps beside missing ones.
     names = ["", None, "Ås", "As", "ås", "Ås  ", "5", "a/b=c%", "Ås"]
