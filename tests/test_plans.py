@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airlake.operators import flatten
+from airlake.operators import flatten, parse
 from airlake.plans import feed, serving, series, speed
 from airlake.sources import read_archive, table_path
 from tests.conftest import SMALL
@@ -84,3 +84,10 @@ def test_day_partitions_prune_time_ranges(spark, tmp_path):
 @pytest.mark.parametrize("job", [series.resample_hourly, series.make_sequences])
 def test_the_hourly_series_scans_the_archive_once(spark, job):
     assert _plan(job(spark, SMALL)).count("FileScan") == 1
+
+
+def test_quarantine_holds_no_records_in_memory(spark, monkeypatch):
+    plans, split = [], parse.split_quarantine
+    monkeypatch.setattr(parse, "split_quarantine", lambda parsed: plans.append(_plan(parsed)) or split(parsed))
+    feed.quarantine_messages(spark, SMALL)
+    assert len(plans) == 1 and "InMemoryTableScan" not in plans[0] and "from_json" not in plans[0]
