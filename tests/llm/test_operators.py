@@ -4,11 +4,13 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from urllib.parse import urljoin
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -265,6 +267,27 @@ def test_language_model_counts_and_probabilities(spark):
     assert language_model.log_probabilities(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_scoring_needs_little_memory_beside_the_block():
+    draw, size = np.random.default_rng(5), 1_200_000
+    words = (draw.integers(2, 3000, (size // 1000, 1000)) * 2 + 1).astype(np.uint64)
+    block = language_model._block([(i, i % 10 > 0, own) for i, own in enumerate(words)])
+    asked = pd.DataFrame([(1, *r) for r in language_model._Grams(block).requests(1)], columns=["block", "kind", "share", "hashes", "counts"])
+    answers = pd.concat([language_model._answers(own) for _, own in asked.groupby("kind")])
+    weights = language_model.mixture_weights(language_model._held_out_cells(block, answers, size), 3000)
+    held = _peak(lambda: language_model._Grams(block))
+    assert _peak(lambda: language_model._scored(block, answers, size, 3000, weights)) < held + 8 * size
+    assert _peak(lambda: language_model._held_out_cells(block, answers, size)) < held + 8 * size
+
+
+def _peak(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_mixture_is_learned_from_every_document(spark, monkeypatch):
     learned, weights = [], language_model.mixture_weights
     monkeypatch.setattr(language_model, "mixture_weights", lambda cells, n_words: learned.append(cells["n"].sum()) or weights(cells, n_words))
