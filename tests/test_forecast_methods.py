@@ -76,6 +76,7 @@ def test_stored_network_scores_every_city(spark, tmp_path):
     for city, steps in got.items():
         expected = [v * stats.span("aqi") + stats.low("aqi") for v in _step_by_step([w.tolist() for w in weights], windows[city])]
         assert [steps[i] for i in range(1, 7)] == pytest.approx(expected)
+    hourly.unpersist()
 
 
 def test_unfit_networks_are_refused(spark, tmp_path):
